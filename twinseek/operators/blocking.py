@@ -81,19 +81,12 @@ def rule_pair_counts(records: DataFrame, rules: list[Rule], id_col: str = "uniqu
             .select("rule", F.coalesce("comparisons", F.lit(0)).cast("long").alias("comparisons")))
 
 
-def pairs(records: DataFrame, rules: list[Rule], id_col: str = "unique_id", payload: list[str] | None = None,
-          max_block: int = MAX_BLOCK) -> DataFrame:
-    """Each unordered pair of distinct records agreeing on any rule, once.
+def _salted_self_join(rows: DataFrame, keys: list[str], payload: list[str], max_block: int) -> DataFrame:
+    """Self-join of rule rows on ``keys``: each unordered pair of distinct ids per block, split when hot.
 
-    Columns: ``{id}_l < {id}_r``, ``match_key`` (0-based index of the first
-    rule the pair agrees on) and every payload column as ``<c>_l`` / ``<c>_r``.
-    Rule keys are always carried so that later rules can drop pairs an
-    earlier rule already produced.
+    Returns ``_rule``, ``_id_l``, ``_id_r`` (in either order) and payload as ``<c>_l`` / ``<c>_r``.
     """
-    payload = list(dict.fromkeys((payload or []) + [k for r in rules for k in r.keys if k != id_col]))
-    rows = rule_rows(records, rules, id_col, payload)
-    keys = key_columns(rules)
-    hot = (block_sizes(rows, rules).where(F.col("records") > max_block)
+    hot = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("records")).where(F.col("records") > max_block)
            .select(*keys, F.ceil(F.col("records") / F.lit(max_block)).cast("int").alias("_buckets")))
     rows = (rows.join(hot, keys, "left")
             .withColumn("_buckets", F.coalesce(F.col("_buckets"), F.lit(1)))
@@ -103,8 +96,22 @@ def pairs(records: DataFrame, rules: list[Rule], id_col: str = "unique_id", payl
                        F.col("_id").alias("_id_l"), *[F.col(c).alias(f"{c}_l") for c in payload])
     right = rows.select(*keys, F.explode(F.sequence(F.lit(0), F.col("_b"))).alias("_i"), F.col("_b").alias("_j"),
                         F.col("_id").alias("_id_r"), *[F.col(c).alias(f"{c}_r") for c in payload])
-    joined = left.join(right, keys + ["_i", "_j"]).where(
+    return left.join(right, keys + ["_i", "_j"]).where(
         (F.col("_id_l") != F.col("_id_r")) & ((F.col("_i") < F.col("_j")) | (F.col("_id_l") < F.col("_id_r"))))
+
+
+def pairs(records: DataFrame, rules: list[Rule], id_col: str = "unique_id", payload: list[str] | None = None,
+          max_block: int = MAX_BLOCK) -> DataFrame:
+    """Each unordered pair of distinct records agreeing on any rule, once.
+
+    Columns: ``{id}_l < {id}_r``, ``match_key`` (0-based index of the first
+    rule the pair agrees on) and every payload column as ``<c>_l`` / ``<c>_r``.
+    Rule keys are always carried so that later rules can drop pairs an
+    earlier rule already produced. Expects one row per record.
+    """
+    payload = list(dict.fromkeys((payload or []) + [k for r in rules for k in r.keys if k != id_col]))
+    rows = rule_rows(records, rules, id_col, payload)
+    joined = _salted_self_join(rows, key_columns(rules), payload, max_block)
     swap = F.col("_id_l") > F.col("_id_r")
     cols = [F.when(swap, F.col("_id_r")).otherwise(F.col("_id_l")).alias(f"{id_col}_l"),
             F.when(swap, F.col("_id_l")).otherwise(F.col("_id_r")).alias(f"{id_col}_r"),
@@ -118,6 +125,46 @@ def pairs(records: DataFrame, rules: list[Rule], id_col: str = "unique_id", payl
     return out
 
 
+def group_pairs(rows: DataFrame, rules: list[Rule], id_col: str, max_block: int = MAX_BLOCK) -> DataFrame:
+    """Pairs of distinct ids agreeing on any rule when an id may span several rows.
+
+    Two ids agree on a rule when some row of each has all keys filled and
+    equal. Rule rows are made distinct per (rule, keys, id) first; a pair met
+    through several rows or rules is reduced to one row with its first rule.
+    """
+    rr = rule_rows(rows, rules, id_col, []).distinct()
+    joined = _salted_self_join(rr, key_columns(rules), [], max_block)
+    return (joined.select(F.least("_id_l", "_id_r").alias(f"{id_col}_l"), F.greatest("_id_l", "_id_r").alias(f"{id_col}_r"),
+                          "_rule")
+            .groupBy(f"{id_col}_l", f"{id_col}_r").agg(F.min("_rule").cast("int").alias("match_key")))
+
+
+def group_pair_counts(rows: DataFrame, rules: list[Rule], id_col: str) -> DataFrame:
+    """Distinct id pairs per rule when an id may span several rows, counted without building most pairs.
+
+    Σ n(n-1)/2 over blocks of distinct (rule, keys, id) counts a pair once per
+    block it shares. Only ids with several key values under a rule can share
+    more than one block, so just the pairs touching such ids are built, to
+    subtract the repeats.
+    """
+    keys = key_columns(rules)
+    rr = rule_rows(rows, rules, id_col, []).distinct().cache()
+    base = (rr.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("_rule").agg(F.sum(F.col("n") * (F.col("n") - 1) / 2).cast("long").alias("base")))
+    multi = rr.groupBy("_rule", "_id").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1).select("_rule", "_id")
+    a = rr.join(multi, ["_rule", "_id"]).select(*keys, F.col("_id").alias("a"))
+    b = rr.select(*keys, F.col("_id").alias("b"))
+    b_multi = multi.select("_rule", F.col("_id").alias("b"), F.lit(True).alias("b_is_multi"))
+    touching = (a.join(b, keys).where(F.col("a") != F.col("b")).join(b_multi, ["_rule", "b"], "left")
+                .where(F.col("b_is_multi").isNull() | (F.col("a") < F.col("b"))))
+    repeats = (touching.groupBy("_rule", "a", "b").agg(F.count(F.lit(1)).alias("shared"))
+               .groupBy("_rule").agg(F.sum(F.col("shared") - 1).cast("long").alias("repeats")))
+    names = rows.sparkSession.createDataFrame([(i, r.name) for i, r in enumerate(rules)], "_rule int, rule string")
+    return (names.join(base, "_rule", "left").join(repeats, "_rule", "left")
+            .select("rule", (F.coalesce("base", F.lit(0)) - F.coalesce("repeats", F.lit(0))).cast("long")
+                    .alias("comparisons")))
+
+
 def link_pairs(left: DataFrame, right: DataFrame, rules: list[Rule], left_id: str, right_id: str,
                payload: list[str]) -> DataFrame:
     """Pairs (left record, right record) agreeing on any rule, once, tagged with the first rule.
