@@ -33,55 +33,60 @@ FIXED_RULES = [
 
 # ---------------------------------------------------------------- keys
 
+def person_columns(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Distinct person records narrowed to ``columns`` (unique_id first), deduplicated after the projection."""
+    return read_table(spark, folder, "persons").select("unique_id", *columns).distinct()
+
+
 def split_full_name(spark: SparkSession, folder: str) -> DataFrame:
     """First and last part of persons.full_name, text kept as it is."""
-    return en.split_full_name(persons(spark, folder)).select("unique_id", "first_name_derived", "last_name_derived")
+    return en.split_full_name(person_columns(spark, folder, "full_name")).select("unique_id", "first_name_derived", "last_name_derived")
 
 
 def normalise_names(spark: SparkSession, folder: str) -> DataFrame:
     """Accent-free lower-case first and last name keys, filled from full_name."""
-    return en.with_name_keys(persons(spark, folder)).select("unique_id", "first_name_norm", "last_name_norm")
+    return en.with_name_keys(person_columns(spark, folder, "first_name", "last_name", "full_name")).select("unique_id", "first_name_norm", "last_name_norm")
 
 
 def phonetic_name_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Double Metaphone codes (primary and alternate) of the name keys."""
-    df = en.with_phonetic_keys(en.with_name_keys(persons(spark, folder)))
+    df = en.with_phonetic_keys(en.with_name_keys(person_columns(spark, folder, "first_name", "last_name", "full_name")))
     return df.select("unique_id", "first_name_metaphone", "first_name_metaphone_alt", "last_name_metaphone",
                      "last_name_metaphone_alt")
 
 
 def normalise_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail, phone digits, last seven digits and zip keys."""
-    return en.with_contact_keys(persons(spark, folder)).select("unique_id", "email_norm", "phone_digits",
+    return en.with_contact_keys(person_columns(spark, folder, "email", "phone", "zip")).select("unique_id", "email_norm", "phone_digits",
                                                                "phone_last7", "zip_norm")
 
 
 def normalise_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Address, street name, city and state keys."""
-    return en.with_address_keys(persons(spark, folder)).select("unique_id", "address_norm", "address_street",
+    return en.with_address_keys(person_columns(spark, folder, "address", "city", "state")).select("unique_id", "address_norm", "address_street",
                                                                "city_norm", "state_norm")
 
 
 def normalise_birth_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Birth dates in eight layouts read into yyyy-MM-dd text."""
-    return en.with_date_key(persons(spark, folder)).select("unique_id", "dob", "date_norm")
+    return en.with_date_key(person_columns(spark, folder, "dob")).select("unique_id", "dob", "date_norm")
 
 
 def geo_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Coordinates as text at six and at two decimals."""
-    return en.with_geo_keys(persons(spark, folder)).select("unique_id", "geo_lat_norm", "geo_lon_norm",
+    return en.with_geo_keys(person_columns(spark, folder, "lat", "lon")).select("unique_id", "geo_lat_norm", "geo_lon_norm",
                                                            "geo_lat_rounded", "geo_lon_rounded")
 
 
 def id_keys(spark: SparkSession, folder: str) -> DataFrame:
     """SHA-256 and modulo-1000 keys of customer_id."""
-    return en.with_id_keys(persons(spark, folder)).select("unique_id", "customer_id", "customer_id_hash",
+    return en.with_id_keys(person_columns(spark, folder, "customer_id")).select("unique_id", "customer_id", "customer_id_hash",
                                                           "customer_id_mod_1000")
 
 
 def text_keys(spark: SparkSession, folder: str) -> DataFrame:
     """First letter of the first-name key and SHA-256 of the notes."""
-    return en.with_text_keys(en.with_name_keys(persons(spark, folder))).select("unique_id", "first_name_first_char",
+    return en.with_text_keys(en.with_name_keys(person_columns(spark, folder, "first_name", "last_name", "full_name", "notes"))).select("unique_id", "first_name_first_char",
                                                                               "notes_hash")
 
 
@@ -95,7 +100,8 @@ def enhance_persons(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyed_persons(spark: SparkSession, folder: str) -> DataFrame:
     """Person records with the keys of the fixed rules and the match model."""
-    return en.match_keys(persons(spark, folder)).select("unique_id", *en.MATCH_KEYS)
+    raw = read_table(spark, folder, "persons")
+    return en.match_keys(raw).select("unique_id", *en.MATCH_KEYS).distinct()
 
 
 def pairs_with_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,11 +18,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def distinct_records(df: DataFrame, key: str = "unique_id") -> DataFrame:
     """One row per key value.
 
-    Rows that share a key are identical copies in the record tables, so any
-    copy may stand for the record; ``dropDuplicates`` keeps the plan a
-    partial (map-side) aggregate followed by one shuffle on the key.
+    Rows that share a key are identical copies in the record tables, so a
+    plain ``distinct`` keeps one row per key. Callers project first, so the
+    hash aggregate (partial before the shuffle) carries only the columns the
+    job reads; derived keys of copies are equal too, so deduplicating after
+    deriving keys is just as exact.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def persons(spark: SparkSession, folder: str) -> DataFrame:
