@@ -380,3 +380,41 @@ def blocking_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return covered.select(
         "rule", F.lit(prior_pairs).cast("long").alias("prior_pairs"), "covered_pairs",
         (F.col("covered_pairs") / F.lit(prior_pairs) if prior_pairs > 0 else F.lit(None).cast("double")).alias("share"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+# Contact keys of every distinct person record.
+NORMALISE_CONTACTS_SQL = r"""
+WITH p AS (SELECT DISTINCT unique_id, email, phone, zip FROM persons),
+k AS (
+  SELECT unique_id,
+    nullif(lower(regexp_replace(email, '^\s+|\s+$', '', 'g')), '') AS email_norm,
+    nullif(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS phone_digits,
+    nullif(regexp_replace(upper(zip), '\s', '', 'g'), '') AS zip_norm
+  FROM p)
+SELECT unique_id, email_norm, phone_digits, right(phone_digits, 7) AS phone_last7, zip_norm FROM k
+"""
+
+# SHA-256 and modulo keys of customer_id.
+ID_KEYS_SQL = r"""
+SELECT DISTINCT unique_id, customer_id,
+  CASE WHEN customer_id IS NOT NULL THEN sha256(CAST(customer_id AS VARCHAR)) END AS customer_id_hash,
+  CAST(((customer_id % 1000) + 1000) % 1000 AS INTEGER) AS customer_id_mod_1000
+FROM persons
+"""
+
+# Coordinates as text with thousands separators at six and two decimals.
+GEO_KEYS_SQL = r"""
+SELECT DISTINCT unique_id,
+  regexp_replace(format('{:,.6f}', lat), '^-(0\.0+)$', '\1') AS geo_lat_norm,
+  regexp_replace(format('{:,.6f}', lon), '^-(0\.0+)$', '\1') AS geo_lon_norm,
+  regexp_replace(format('{:,.2f}', lat), '^-(0\.0+)$', '\1') AS geo_lat_rounded,
+  regexp_replace(format('{:,.2f}', lon), '^-(0\.0+)$', '\1') AS geo_lon_rounded
+FROM persons
+"""
+
+# Bayes factor and log2 weight of every stored model level.
+MATCH_WEIGHTS_SQL = r"""
+SELECT comparison, level, label, m / u AS bayes_factor, log2(m / u) AS match_weight FROM link_model
+"""
