@@ -35,14 +35,42 @@ def _guard(l: Column, r: Column, body: Column) -> Column:
     return F.when(l.isNull() | r.isNull(), F.lit(-1)).otherwise(body).cast("int")
 
 
-def _jw_needed(l: Column, r: Column) -> Column:
-    return jaro_winkler_col(F.when(l != r, l), F.when(l != r, r))
+def jaro_winkler_upper_bound(l: Column, r: Column) -> Column:
+    """An upper bound of Jaro-Winkler computed in the JVM without Python.
+
+    Every matching character of one string occurs in the other, so the
+    matches m are at most the characters of ``l`` found in ``r`` (``l`` minus
+    ``translate(l, r, '')``), and likewise the other way. Transpositions only
+    lower the score and the prefix bonus is bounded by the common prefix (at
+    most 4): jw <= J + p * 0.1 * (1 - J) with J = (m/|l| + m/|r| + 1) / 3.
+    """
+    ll, lr = F.length(l), F.length(r)
+    in_r = ll - F.length(F.call_function("translate", l, r, F.lit("")))
+    in_l = lr - F.length(F.call_function("translate", r, l, F.lit("")))
+    m = F.least(in_r, in_l)
+    j = F.when((m > 0) & (ll > 0) & (lr > 0), (m / ll + m / lr + F.lit(1.0)) / 3.0).otherwise(F.lit(0.0))
+    prefix = F.lit(0)
+    for k in range(1, 5):
+        prefix = prefix + ((F.least(ll, lr) >= k) & (F.substring(l, 1, k) == F.substring(r, 1, k))).cast("int")
+    return F.when(j > 0.7, j + prefix * 0.1 * (F.lit(1.0) - j)).otherwise(j)
+
+
+def _jw_needed(l: Column, r: Column, low: float | None = None) -> Column:
+    """Jaro-Winkler of differing values, or null where it cannot change the level.
+
+    Equal values never reach the kernel; with ``low`` given, neither do
+    pairs whose JVM-side upper bound is already below ``low`` (level 0).
+    """
+    need = l != r
+    if low is not None:
+        need = need & (jaro_winkler_upper_bound(l, r) >= F.lit(low - 1e-12))
+    return jaro_winkler_col(F.when(need, l), F.when(need, r))
 
 
 def jaro_winkler_levels(high: float, low: float) -> Callable[[Column, Column], Column]:
     """3 equal, 2 jw >= high, 1 jw >= low, 0 otherwise."""
     def levels(l: Column, r: Column) -> Column:
-        jw = _jw_needed(l, r)
+        jw = _jw_needed(l, r, low)
         return _guard(l, r, F.when(l == r, 3).when(jw >= high, 2).when(jw >= low, 1).otherwise(0))
     return levels
 
@@ -63,8 +91,8 @@ def email_user(c: Column) -> Column:
 def email_levels(l: Column, r: Column) -> Column:
     """4 equal, 3 equal user part, 2 jw of whole >= 0.88, 1 jw of user parts >= 0.88, 0 otherwise."""
     lu, ru = email_user(l), email_user(r)
-    jw_whole = _jw_needed(l, r)
-    jw_user = jaro_winkler_col(F.when((l != r) & (lu != ru), lu), F.when((l != r) & (lu != ru), ru))
+    jw_whole = _jw_needed(l, r, 0.88)
+    jw_user = _jw_needed(F.when((l != r) & (lu != ru), lu), F.when((l != r) & (lu != ru), ru), 0.88)
     return _guard(l, r, F.when(l == r, 4).when(lu == ru, 3).when(jw_whole >= 0.88, 2)
                   .when(jw_user >= 0.88, 1).otherwise(0))
 

@@ -161,15 +161,18 @@ def random_pairs(records: DataFrame, id_col: str, payload: list[str], max_pairs:
 def level_shares(gammas: DataFrame, comparisons: list[Comparison]) -> DataFrame:
     """Per comparison and level >= 0: share among pairs with a level, and that pair count.
 
-    One aggregate over the pairs (stack the gammas, group by comparison and level).
+    One aggregate over the pairs (stack the gammas, group by comparison and
+    level); the per-comparison totals are a window over that small result,
+    so the pairs are evaluated once.
     """
+    from pyspark.sql import Window
+
     stacked = gammas.select(F.explode(F.array(*[
         F.struct(F.lit(c.column).alias("comparison"), F.col(c.gamma).alias("level")) for c in comparisons
     ])).alias("g")).select("g.*").where(F.col("level") >= 0)
     counts = stacked.groupBy("comparison", "level").agg(F.count(F.lit(1)).alias("k"))
-    totals = counts.groupBy("comparison").agg(F.sum("k").alias("n"))
-    return counts.join(totals, "comparison").select("comparison", "level", (F.col("k") / F.col("n")).alias("share"),
-                                                    F.col("n").cast("long"))
+    n = F.sum("k").over(Window.partitionBy("comparison"))
+    return counts.select("comparison", "level", (F.col("k") / n).alias("share"), n.cast("long").alias("n"))
 
 
 def pattern_counts(gammas: DataFrame, comparisons: list[Comparison]) -> DataFrame:
