@@ -38,3 +38,19 @@ def test_classify(spark):
            ik.classify(submitted, rescored, clusters, 0.9).collect()}
     assert got == {1: ("duplicate", "A", "a"), 2: ("potential_duplicate", "N/A (lookup failed)", "c"),
                    3: ("unique", "N/A", None)}
+
+
+def test_top_candidates_exact_with_one_huge_record(spark):
+    import random
+
+    random.seed(9)
+    # Made-up scores: record 1 has 3000 candidates (many tied), record 2 has three.
+    rows = [(1, f"u{i:05d}", float(random.choice([0.1, 0.5, 0.9, random.random()]))) for i in range(3000)]
+    rows += [(2, "a", 0.3), (2, "b", 0.3), (2, "c", 0.9)]
+    df = spark.createDataFrame(rows, "intake_id long, unique_id string, match_probability double")
+    got = ik.top_candidates(df, k=100, salts=8).toPandas()
+    for rid in (1, 2):
+        want = sorted([r for r in rows if r[0] == rid], key=lambda r: (-r[2], r[1]))[:100]
+        mine = got[got.intake_id == rid].sort_values("rank")
+        assert list(mine.unique_id) == [r[1] for r in want]
+        assert list(mine["rank"]) == list(range(1, len(want) + 1))

@@ -72,15 +72,22 @@ def conform(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return conformed.select(*CONFORMED_COLUMNS), quarantine
 
 
-def top_candidates(scored: DataFrame, k: int = 2000, key: str = "intake_id", id_col: str = "unique_id") -> DataFrame:
+def top_candidates(scored: DataFrame, k: int = 2000, key: str = "intake_id", id_col: str = "unique_id",
+                   salts: int = 16) -> DataFrame:
     """The ``k`` most probable candidates per submitted record, ties by smaller id; rank 1 is the best.
 
-    ``row_number() <= k`` lets Spark cut each map task to k rows per record
-    before the shuffle (window group limit), so a record with a huge
-    candidate set never sends more than k rows per task.
+    Two rounds keep a record with millions of candidates out of one task:
+    first the top k within each of ``salts`` sub-groups (candidates hashed on
+    their id), then the top k among the at most salts * k survivors. The
+    best k overall are always among the best k of their own sub-group, so the
+    result is exact.
     """
-    w = Window.partitionBy(key).orderBy(F.col("match_probability").desc(), F.col(id_col))
-    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    order = [F.col("match_probability").desc(), F.col(id_col)]
+    salted = scored.withColumn("_salt", F.pmod(F.xxhash64(F.col(id_col)), F.lit(salts)))
+    first = (salted.withColumn("_r", F.row_number().over(Window.partitionBy(key, "_salt").orderBy(*order)))
+             .where(F.col("_r") <= k).drop("_r", "_salt"))
+    w = Window.partitionBy(key).orderBy(*order)
+    return first.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 # Name and place keys of the fuzzy re-score, with their weights.
