@@ -32,13 +32,21 @@ class MatchModel:
     m: dict[str, dict[int, float]]
     u: dict[str, dict[int, float]]
     labels: dict[tuple[str, int], str] = field(default_factory=dict)
+    prior_u: float | None = None
+
+    @property
+    def prior_weight(self) -> float:
+        """log2 of the prior odds: m/u of the prior row (u = 1 - λ unless stored otherwise)."""
+        u = self.prior_u if self.prior_u is not None else 1 - self.prior
+        return math.log2(self.prior / u) if u > 0 else 60.0
 
     @property
     def comparisons(self) -> list[str]:
         return list(self.m)
 
     def to_frame(self, spark: SparkSession, with_labels: bool = False) -> DataFrame:
-        rows = [("prior", 1, self.labels.get(("prior", 1), "match prior"), float(self.prior), float(1 - self.prior))]
+        prior_u = self.prior_u if self.prior_u is not None else 1 - self.prior
+        rows = [("prior", 1, self.labels.get(("prior", 1), "match prior"), float(self.prior), float(prior_u))]
         for c in self.m:
             for k in sorted(self.m[c], reverse=True):
                 rows.append((c, int(k), self.labels.get((c, k), ""), float(self.m[c][k]), float(self.u[c][k])))
@@ -52,18 +60,18 @@ def model_from_frame(df: DataFrame) -> MatchModel:
     rows = df.select(*cols).limit(MAX_MODEL_ROWS + 1).collect()
     if len(rows) > MAX_MODEL_ROWS:
         raise ValueError("model table is too large to be a match model")
-    prior, m, u, labels = None, {}, {}, {}
+    prior, prior_u, m, u, labels = None, None, {}, {}, {}
     for r in rows:
         if "label" in cols:
             labels[(r["comparison"], int(r["level"]))] = r["label"]
         if r["comparison"] == "prior":
-            prior = float(r["m"])
+            prior, prior_u = float(r["m"]), float(r["u"])
             continue
         m.setdefault(r["comparison"], {})[int(r["level"])] = float(r["m"])
         u.setdefault(r["comparison"], {})[int(r["level"])] = float(r["u"])
     if prior is None:
         raise ValueError("model table has no prior row")
-    return MatchModel(prior, m, u, labels)
+    return MatchModel(prior, m, u, labels, prior_u)
 
 
 def _log2_ratio(m: float, u: float) -> float:
@@ -72,7 +80,7 @@ def _log2_ratio(m: float, u: float) -> float:
 
 def weight_expr(model: MatchModel, gamma: str = "gamma_{}") -> Column:
     """match_weight = log2(λ/(1-λ)) + Σ log2(m/u) of each comparison's level; level -1 adds 0."""
-    total = F.lit(math.log2(model.prior / (1 - model.prior)) if model.prior < 1 else 1e9)
+    total = F.lit(model.prior_weight)
     for c, levels in model.m.items():
         g = F.col(gamma.format(c))
         expr = None

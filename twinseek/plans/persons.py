@@ -318,9 +318,16 @@ def rule_ready_persons(spark: SparkSession, folder: str) -> DataFrame:
     return enhanced.withColumn("created_year_month", F.date_format(F.col("created_at"), "yyyy-MM"))
 
 
+# Keys computed from a source column are reported by that column's name.
+KEY_SOURCES = {"created_year_month": "created_at"}
+
+
 def candidate_blocking_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate rules with their smallest key fill share and validity."""
-    return bl.key_shares(rule_ready_persons(spark, folder), candidate_rules())
+    shares = bl.key_shares(rule_ready_persons(spark, folder), candidate_rules())
+    shown = F.transform("keys", lambda k: F.coalesce(F.element_at(F.create_map(
+        *[F.lit(x) for pair in KEY_SOURCES.items() for x in pair]), k), k))
+    return shares.withColumn("keys", shown)
 
 
 def _valid_rules(spark: SparkSession, records: DataFrame) -> list[bl.Rule]:
