@@ -121,3 +121,24 @@ def test_stream_restart_neither_loses_nor_repeats(spark, small, tmp_path):
     out = spark.read.parquet(f"{sink}/data").toPandas()
     raw = pd.read_parquet(os.path.join(small, "intake.parquet"))
     assert len(out) == raw.intake_id.nunique() and out.intake_id.is_unique
+
+
+def test_phonetic_pairs_law(spark, small):
+    pairs = {(r["unique_id_l"], r["unique_id_r"]) for r in P.phonetic_blocking_pairs(spark, small).collect()}
+    assert all(a < b for a, b in pairs)
+    names = P.normalise_names(spark, small).toPandas().set_index("unique_id")
+    zips = P.normalise_contacts(spark, small).toPandas().set_index("unique_id")["zip_norm"]
+    codes = P.phonetic_name_keys(spark, small).toPandas().set_index("unique_id")
+    frame = names.join(zips).join(codes)
+    frame = frame[frame.zip_norm.notna() & frame.last_name_norm.notna() & frame.last_name_metaphone.notna()]
+    for _, group in frame.reset_index().groupby(["zip_norm", "last_name_norm"]):
+        ids = sorted(group.unique_id)
+        for i, a in enumerate(ids):
+            for b in ids[i + 1:]:
+                assert (a, b) in pairs
+
+
+def test_account_rule_selection(spark, small):
+    sel = A.accounts_rule_selection(spark, small).toPandas()
+    assert set(sel.rule) == {"domain", "phone", "postcode_name", "exact_postcode", "exact_category"}
+    assert 1 <= sel.kept.sum() <= 5

@@ -12,6 +12,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinseek.functions import text as tx
 from twinseek.functions.similarity import jaro_col, jaro_winkler_col
 from twinseek.operators import blocking as bl
 from twinseek.operators import cluster as cl
@@ -109,6 +110,17 @@ def pairs_with_keys(spark: SparkSession, folder: str) -> DataFrame:
     return bl.pairs(keyed_persons(spark, folder), FIXED_RULES, payload=en.MATCH_KEYS)
 
 
+def phonetic_blocking_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs in the same zip whose last names share a Double Metaphone code (primary or alternate)."""
+    recs = en.with_phonetic_keys(en.with_name_keys(person_columns(spark, folder, "first_name", "last_name",
+                                                                  "full_name", "zip")))
+    recs = recs.withColumn("zip_norm", tx.zip_norm(F.col("zip")))
+    codes = F.array_distinct(F.filter(F.array("last_name_metaphone", "last_name_metaphone_alt"), lambda c: c.isNotNull()))
+    rows = recs.select("unique_id", "zip_norm", F.explode(codes).alias("last_name_code"))
+    pairs = bl.group_pairs(rows, [bl.Rule("zip_code", ("zip_norm", "last_name_code"))], "unique_id")
+    return pairs.select("unique_id_l", "unique_id_r")
+
+
 def candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs agreeing on any fixed rule, once, tagged with the first rule."""
     return pairs_with_keys(spark, folder).select("unique_id_l", "unique_id_r", F.col("match_key").cast("int"))
