@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -94,6 +95,83 @@ def damerau_levenshtein(a: str, b: str) -> int:
     return d[la + 1][lb + 1]
 
 
+# Strings longer than this go to the scalar kernel; shorter ones are scored a batch at a time.
+BATCH_MAX_LEN = 96
+# Bound on rows x len x len cells per vectorised chunk.
+BATCH_CELLS = 8_000_000
+
+
+def _codes(strings: list[str], width: int) -> np.ndarray:
+    out = np.full((len(strings), max(width, 1)), -1, dtype=np.int64)
+    for k, s in enumerate(strings):
+        if s:
+            out[k, :len(s)] = np.frombuffer(s.encode("utf-32-le"), dtype=np.uint32)
+    return out
+
+
+def _jw_chunk(a: list[str], b: list[str]) -> np.ndarray:
+    """Jaro-Winkler of aligned string lists, vectorised over the rows (same rules as ``jaro_winkler``)."""
+    n = len(a)
+    la = np.array([len(x) for x in a], dtype=np.int64)
+    lb = np.array([len(x) for x in b], dtype=np.int64)
+    width_a, width_b = int(max(la.max(initial=0), 1)), int(max(lb.max(initial=0), 1))
+    A, B = _codes(a, width_a), _codes(b, width_b)
+    window = np.maximum(np.maximum(la, lb) // 2 - 1, 0)
+    ia = np.arange(width_a)[None, :, None]
+    jb = np.arange(width_b)[None, None, :]
+    cand = (A[:, :, None] == B[:, None, :]) & (A[:, :, None] >= 0) & (np.abs(ia - jb) <= window[:, None, None])
+    used_b = np.zeros((n, width_b), dtype=bool)
+    matched_a = np.zeros((n, width_a), dtype=bool)
+    rows = np.arange(n)
+    for i in range(width_a):
+        free = cand[:, i, :] & ~used_b
+        has = free.any(axis=1)
+        j = free.argmax(axis=1)
+        used_b[rows[has], j[has]] = True
+        matched_a[has, i] = True
+    m = matched_a.sum(axis=1)
+    # matched characters in order on both sides, compared position by position
+    seq_a = np.full((n, width_a), -1, dtype=np.int64)
+    seq_b = np.full((n, width_a), -2, dtype=np.int64)
+    ra, ca = np.nonzero(matched_a)
+    seq_a[ra, np.cumsum(matched_a, axis=1)[ra, ca] - 1] = A[ra, ca]
+    rb, cb = np.nonzero(used_b)
+    seq_b[rb, np.cumsum(used_b, axis=1)[rb, cb] - 1] = B[rb, cb]
+    slots = np.arange(width_a)[None, :] < m[:, None]
+    half = ((seq_a != seq_b) & slots).sum(axis=1) // 2
+    with np.errstate(divide="ignore", invalid="ignore"):
+        jaro = np.where(m > 0, (m / np.maximum(la, 1) + m / np.maximum(lb, 1) + (m - half) / np.maximum(m, 1)) / 3.0, 0.0)
+    k = min(4, width_a, width_b)
+    same = (A[:, :k] == B[:, :k]) & (np.arange(k)[None, :] < np.minimum(la, lb)[:, None])
+    prefix = np.cumprod(same, axis=1).sum(axis=1)
+    jw = np.where(jaro > 0.7, jaro + prefix * 0.1 * (1.0 - jaro), jaro)
+    equal = np.array([x == y for x, y in zip(a, b)], dtype=bool)
+    return np.where(equal, 1.0, jw)
+
+
+def jaro_winkler_many(a: list[str], b: list[str]) -> np.ndarray:
+    """Jaro-Winkler of many pairs: short strings in vectorised chunks, long ones by the scalar kernel."""
+    out = np.zeros(len(a), dtype=np.float64)
+    short = [k for k in range(len(a)) if len(a[k]) <= BATCH_MAX_LEN and len(b[k]) <= BATCH_MAX_LEN]
+    short_set = set(short)
+    for k in range(len(a)):
+        if k not in short_set:
+            out[k] = jaro_winkler(a[k], b[k])
+    short.sort(key=lambda k: max(len(a[k]), len(b[k])))
+    start = 0
+    while start < len(short):
+        end = start
+        while end < len(short):
+            w = max(len(a[short[end]]), len(b[short[end]]), 1)
+            if (end - start + 1) * w * w > BATCH_CELLS and end > start:
+                break
+            end += 1
+        idx = short[start:end]
+        out[idx] = _jw_chunk([a[k] for k in idx], [b[k] for k in idx])
+        start = end
+    return out
+
+
 def _pairwise(left: pd.Series, right: pd.Series, fn, dtype: str) -> pd.Series:
     out = [None] * len(left)
     seen: dict[tuple[str, str], object] = {}
@@ -116,7 +194,15 @@ def _jaro_udf(left: pd.Series, right: pd.Series) -> pd.Series:
 
 @F.pandas_udf(T.DoubleType())
 def _jaro_winkler_udf(left: pd.Series, right: pd.Series) -> pd.Series:
-    return _pairwise(left, right, jaro_winkler, "float64")
+    present = (left.notna() & right.notna()).to_numpy()
+    out = np.full(len(left), np.nan)
+    if present.any():
+        pairs = pd.DataFrame({"a": left[present].to_numpy(), "b": right[present].to_numpy()})
+        uniq = pairs.drop_duplicates()
+        scores = jaro_winkler_many(uniq["a"].tolist(), uniq["b"].tolist())
+        scored = uniq.assign(s=scores)
+        out[present] = pairs.merge(scored, on=["a", "b"], how="left")["s"].to_numpy()
+    return pd.Series(out, index=left.index, dtype="float64")
 
 
 @F.pandas_udf(T.IntegerType())

@@ -43,16 +43,18 @@ def jaro_winkler_upper_bound(l: Column, r: Column) -> Column:
     ``translate(l, r, '')``), and likewise the other way. Transpositions only
     lower the score and the prefix bonus is bounded by the common prefix (at
     most 4): jw <= J + p * 0.1 * (1 - J) with J = (m/|l| + m/|r| + 1) / 3.
+    The expression has no conditionals, so Spark evaluates each repeated
+    part once (common subexpression elimination).
     """
     ll, lr = F.length(l), F.length(r)
-    in_r = ll - F.length(F.call_function("translate", l, r, F.lit("")))
-    in_l = lr - F.length(F.call_function("translate", r, l, F.lit("")))
-    m = F.least(in_r, in_l)
-    j = F.when((m > 0) & (ll > 0) & (lr > 0), (m / ll + m / lr + F.lit(1.0)) / 3.0).otherwise(F.lit(0.0))
+    m = F.least(ll - F.length(F.call_function("translate", l, r, F.lit(""))),
+                lr - F.length(F.call_function("translate", r, l, F.lit(""))))
+    j = (F.coalesce(F.try_divide(m, ll), F.lit(0.0)) + F.coalesce(F.try_divide(m, lr), F.lit(0.0)) + F.lit(1.0)) / 3.0
     prefix = F.lit(0)
     for k in range(1, 5):
         prefix = prefix + ((F.least(ll, lr) >= k) & (F.substring(l, 1, k) == F.substring(r, 1, k))).cast("int")
-    return F.when(j > 0.7, j + prefix * 0.1 * (F.lit(1.0) - j)).otherwise(j)
+    boosted = F.greatest(F.signum(j - F.lit(0.7)), F.lit(0.0))
+    return j + boosted * prefix * 0.1 * (F.lit(1.0) - j)
 
 
 def _jw_needed(l: Column, r: Column, low: float | None = None) -> Column:
