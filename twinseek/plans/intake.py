@@ -43,10 +43,13 @@ def scored_candidates(stored: DataFrame, submitted_keys: DataFrame, model: md.Ma
     return md.score(cmp.add_gammas(pairs, comps), model)
 
 
-def candidates_with_keys(spark: SparkSession, folder: str, submitted: DataFrame | None = None) -> DataFrame:
+def candidates_with_keys(spark: SparkSession, folder: str, submitted: DataFrame | None = None,
+                         stored: DataFrame | None = None, model: md.MatchModel | None = None) -> DataFrame:
+    """Top candidates of submitted records with both sides' keys (stored keys and model reusable across batches)."""
     submitted = submitted if submitted is not None else intake(spark, folder)
-    scored = scored_candidates(keyed_persons(spark, folder), keyed_intake(submitted), stored_model(spark, folder))
-    return ik.top_candidates(scored, TOP_K)
+    stored = stored if stored is not None else keyed_persons(spark, folder)
+    model = model or stored_model(spark, folder)
+    return ik.top_candidates(scored_candidates(stored, keyed_intake(submitted), model), TOP_K)
 
 
 def intake_candidates_top_k(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,10 +64,13 @@ def fuzzy_rescore(spark: SparkSession, folder: str) -> DataFrame:
     return rescored.select("intake_id", "unique_id", "match_probability", "fuzzy_score", "adjusted_probability")
 
 
-def check_batch(spark: SparkSession, folder: str, submitted: DataFrame, n_records: int) -> DataFrame:
+def check_batch(spark: SparkSession, folder: str, submitted: DataFrame, n_records: int,
+                stored: DataFrame | None = None, model: md.MatchModel | None = None,
+                clusters: DataFrame | None = None) -> DataFrame:
     """Classification of a batch of submitted records (shared by the batch and stream jobs)."""
-    rescored = ik.fuzzy_rescore(candidates_with_keys(spark, folder, submitted))
-    clusters = read_table(spark, folder, "cluster_map").select("unique_id", "cluster_id")
+    rescored = ik.fuzzy_rescore(candidates_with_keys(spark, folder, submitted, stored, model))
+    if clusters is None:
+        clusters = read_table(spark, folder, "cluster_map").select("unique_id", "cluster_id")
     return ik.classify(submitted, rescored, clusters, md.threshold_for(n_records))
 
 

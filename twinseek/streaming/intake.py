@@ -104,17 +104,29 @@ def intake_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def continuous_check(spark: SparkSession, folder: str, sink: str | None = None, trigger_once: bool = True) -> str:
-    """Run the duplicate check on every micro-batch of submitted records; returns the results folder."""
+    """Run the duplicate check on every micro-batch of submitted records; returns the results folder.
+
+    The stored records' keys are derived once and written below the sink
+    before the stream starts, and the model and cluster map are read once,
+    so a micro-batch only scans the keyed stored records and its own rows.
+    """
     from twinseek.plans.intake import check_batch
-    from twinseek.sources.tables import persons
+    from twinseek.plans.persons import keyed_persons, stored_model
+    from twinseek.sources.sinks import write_parquet
+    from twinseek.sources.tables import read_table
 
     sink = sink or output_dir(spark, "intake_check_stream")
-    n = persons(spark, folder).count()
+    stored = write_parquet(keyed_persons(spark, folder), f"{sink}/stored_keys")
+    n = stored.count()
+    model = stored_model(spark, folder)
+    clusters = write_parquet(read_table(spark, folder, "cluster_map").select("unique_id", "cluster_id"),
+                             f"{sink}/cluster_map")
 
     def check(batch: DataFrame, epoch_id: int) -> None:
         _, quarantine = ik.conform(batch)
         quarantine.write.mode("overwrite").parquet(f"{sink}/quarantine/epoch={epoch_id}")
-        check_batch(spark, folder, batch, n).write.mode("overwrite").parquet(f"{sink}/results/epoch={epoch_id}")
+        result = check_batch(spark, folder, batch, n, stored, model, clusters)
+        result.write.mode("overwrite").parquet(f"{sink}/results/epoch={epoch_id}")
 
     deduped = drop_redeliveries(read_intake_stream(spark, folder))
     writer = deduped.writeStream.foreachBatch(check).option("checkpointLocation", f"{sink}/_checkpoint")
