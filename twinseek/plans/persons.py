@@ -401,7 +401,7 @@ def blocking_coverage(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("covered_pairs") / F.lit(prior_pairs) if prior_pairs > 0 else F.lit(None).cast("double")).alias("share"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+# ---------------------------------------------------------------- the same results stated in DuckDB SQL, used by the tests
 
 # Contact keys of every distinct person record.
 NORMALISE_CONTACTS_SQL = r"""
