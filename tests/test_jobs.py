@@ -40,6 +40,9 @@ def _same(spark_df, duck_df, key):
 
 @pytest.mark.parametrize("job,sql,key", [
     (P.normalise_contacts, P.NORMALISE_CONTACTS_SQL, ["unique_id"]),
+    (P.split_full_name, P.SPLIT_FULL_NAME_SQL, ["unique_id"]),
+    (P.normalise_names, P.NORMALISE_NAMES_SQL, ["unique_id"]),
+    (P.normalise_addresses, P.NORMALISE_ADDRESSES_SQL, ["unique_id"]),
     (P.id_keys, P.ID_KEYS_SQL, ["unique_id"]),
     (P.geo_keys, P.GEO_KEYS_SQL, ["unique_id"]),
     (P.match_weights, P.MATCH_WEIGHTS_SQL, ["comparison", "level"]),

@@ -437,3 +437,43 @@ FROM persons
 MATCH_WEIGHTS_SQL = r"""
 SELECT comparison, level, label, m / u AS bayes_factor, log2(m / u) AS match_weight FROM link_model
 """
+
+# First and last part of the trimmed full name.
+SPLIT_FULL_NAME_SQL = r"""
+WITH p AS (SELECT DISTINCT unique_id, full_name FROM persons),
+t AS (SELECT unique_id, nullif(regexp_replace(full_name, '^\s+|\s+$', '', 'g'), '') AS f FROM p)
+SELECT unique_id,
+  CASE WHEN f IS NOT NULL THEN split_part(f, ' ', 1) END AS first_name_derived,
+  CASE WHEN strpos(f, ' ') > 0
+       THEN nullif(regexp_replace(substr(f, strpos(f, ' ') + 1), '^\s+|\s+$', '', 'g'), '') END AS last_name_derived
+FROM t
+"""
+
+# Accent-free lower-case name keys, each falling back to its part of the full name.
+NORMALISE_NAMES_SQL = r"""
+WITH p AS (SELECT DISTINCT unique_id, first_name, last_name, full_name FROM persons),
+t AS (SELECT *, nullif(regexp_replace(full_name, '^\s+|\s+$', '', 'g'), '') AS f FROM p),
+parts AS (SELECT *, CASE WHEN f IS NOT NULL THEN split_part(f, ' ', 1) END AS fp,
+                    CASE WHEN strpos(f, ' ') > 0 THEN substr(f, strpos(f, ' ') + 1) END AS lp FROM t)
+SELECT unique_id,
+  coalesce(nullif(lower(regexp_replace(strip_accents(first_name), '^\s+|\s+$', '', 'g')), ''),
+           nullif(lower(regexp_replace(strip_accents(fp), '^\s+|\s+$', '', 'g')), '')) AS first_name_norm,
+  coalesce(nullif(lower(regexp_replace(strip_accents(last_name), '^\s+|\s+$', '', 'g')), ''),
+           nullif(lower(regexp_replace(strip_accents(lp), '^\s+|\s+$', '', 'g')), '')) AS last_name_norm
+FROM parts
+"""
+
+# Address, street name, city and state keys.
+NORMALISE_ADDRESSES_SQL = r"""
+WITH p AS (SELECT DISTINCT unique_id, address, city, state FROM persons),
+a AS (SELECT unique_id, city, state,
+        nullif(lower(regexp_replace(regexp_replace(address, '[,.;#]', '', 'g'), '^\s+|\s+$', '', 'g')), '') AS address_norm
+      FROM p)
+SELECT unique_id, address_norm,
+  CASE WHEN regexp_matches(address_norm, '^[0-9]+\s+([a-z\s]+)(st|ave|rd|blvd|ln|dr|ct|cir|pl|way)')
+       THEN nullif(regexp_replace(regexp_extract(address_norm, '^[0-9]+\s+([a-z\s]+)(st|ave|rd|blvd|ln|dr|ct|cir|pl|way)', 1),
+                                  '^\s+|\s+$', '', 'g'), '') END AS address_street,
+  nullif(lower(regexp_replace(strip_accents(city), '^\s+|\s+$', '', 'g')), '') AS city_norm,
+  nullif(lower(regexp_replace(strip_accents(state), '^\s+|\s+$', '', 'g')), '') AS state_norm
+FROM a
+"""

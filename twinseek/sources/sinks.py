@@ -51,11 +51,20 @@ def publish_if_absent(df: DataFrame, table: str) -> bool:
     Returns True when the table was created; an existing table is left
     unchanged and a warning is logged.
     """
+    from pyspark.errors import PySparkException
+
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
         log.warning("table %s exists; it is left unchanged", table)
         return False
-    df.write.mode("ignore").saveAsTable(table)
+    try:
+        df.write.mode("ignore").saveAsTable(table)
+    except PySparkException as err:
+        # Data of an earlier table of that name is still in the warehouse: keep it, as for a registered table.
+        if "LOCATION_ALREADY_EXISTS" not in str(err):
+            raise
+        log.warning("table %s exists in the warehouse; it is left unchanged", table)
+        return False
     return True
 
 
