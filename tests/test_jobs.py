@@ -145,3 +145,16 @@ def test_account_rule_selection(spark, small):
     sel = A.accounts_rule_selection(spark, small).toPandas()
     assert set(sel.rule) == {"domain", "phone", "postcode_name", "exact_postcode", "exact_category"}
     assert 1 <= sel.kept.sum() <= 5
+
+
+def test_dedupe_persons_laws(spark, small):
+    report = D.dedupe_persons(spark, small).toPandas()
+    raw = pd.read_parquet(os.path.join(small, "persons.parquet")).drop_duplicates("unique_id")
+    assert len(report) == len(raw) and report.unique_id.is_unique
+    assert (report.cluster_id == report.partition_group).all()
+    linked = report[~report.cluster_id.str.startswith("singleton_")]
+    assert set(linked.cluster_id) <= set(linked.unique_id)
+    for cid, group in linked.groupby("cluster_id"):
+        assert len(group) >= 2 and cid == min(group.unique_id)
+    singles = report[report.cluster_id.str.startswith("singleton_")]
+    assert (singles.cluster_id == "singleton_" + singles.unique_id).all()
