@@ -81,7 +81,7 @@ def rule_pair_counts(records: DataFrame, rules: list[Rule], id_col: str = "uniqu
             .select("rule", F.coalesce("comparisons", F.lit(0)).cast("long").alias("comparisons")))
 
 
-def _salted_self_join(rows: DataFrame, keys: list[str], payload: list[str], max_block: int) -> DataFrame:
+def salted_self_join(rows: DataFrame, keys: list[str], payload: list[str], max_block: int) -> DataFrame:
     """Self-join of rule rows on ``keys``: each unordered pair of distinct ids per block, split when hot.
 
     Returns ``_rule``, ``_id_l``, ``_id_r`` (in either order) and payload as ``<c>_l`` / ``<c>_r``.
@@ -111,7 +111,7 @@ def pairs(records: DataFrame, rules: list[Rule], id_col: str = "unique_id", payl
     """
     payload = list(dict.fromkeys((payload or []) + [k for r in rules for k in r.keys if k != id_col]))
     rows = rule_rows(records, rules, id_col, payload)
-    joined = _salted_self_join(rows, key_columns(rules), payload, max_block)
+    joined = salted_self_join(rows, key_columns(rules), payload, max_block)
     swap = F.col("_id_l") > F.col("_id_r")
     cols = [F.when(swap, F.col("_id_r")).otherwise(F.col("_id_l")).alias(f"{id_col}_l"),
             F.when(swap, F.col("_id_l")).otherwise(F.col("_id_r")).alias(f"{id_col}_r"),
@@ -133,7 +133,7 @@ def group_pairs(rows: DataFrame, rules: list[Rule], id_col: str, max_block: int
     through several rows or rules is reduced to one row with its first rule.
     """
     rr = rule_rows(rows, rules, id_col, []).distinct()
-    joined = _salted_self_join(rr, key_columns(rules), [], max_block)
+    joined = salted_self_join(rr, key_columns(rules), [], max_block)
     return (joined.select(F.least("_id_l", "_id_r").alias(f"{id_col}_l"), F.greatest("_id_l", "_id_r").alias(f"{id_col}_r"),
                           "_rule")
             .groupBy(f"{id_col}_l", f"{id_col}_r").agg(F.min("_rule").cast("int").alias("match_key")))
