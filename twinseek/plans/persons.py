@@ -101,8 +101,10 @@ def enhance_persons(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyed_persons(spark: SparkSession, folder: str) -> DataFrame:
     """Person records with the keys of the fixed rules and the match model."""
-    raw = read_table(spark, folder, "persons")
-    return en.match_keys(raw).select("unique_id", *en.MATCH_KEYS).distinct()
+    # Deduplicate the raw columns first: the shuffle spreads the records over all tasks before the key work.
+    raw = person_columns(spark, folder, "first_name", "last_name", "full_name", "email", "phone", "zip", "dob",
+                         "city", "address", "state")
+    return en.match_keys(raw).select("unique_id", *en.MATCH_KEYS)
 
 
 def pairs_with_keys(spark: SparkSession, folder: str) -> DataFrame:
