@@ -1,10 +1,11 @@
 """String similarity kernels and their Arrow UDFs.
 
 Spark has Levenshtein built in; Jaro, Jaro-Winkler and the unrestricted
-Damerau-Levenshtein distance are not, so they run as pandas UDFs. Each UDF
-evaluates a batch of value pairs, computing every distinct pair once (names
-repeat heavily across candidate pairs), and a worker-wide cache keeps pairs
-seen in earlier batches.
+Damerau-Levenshtein distance are not, so they run as pandas UDFs over Arrow
+batches. Each batch scores every distinct value pair once (names repeat
+heavily across candidate pairs): Jaro-Winkler with a numpy kernel over the
+whole batch, Jaro and Damerau-Levenshtein pair by pair with a worker-wide
+cache.
 
 Callers pass null for pairs that need no score (equal values, missing
 values), which the UDFs skip without running the kernel.

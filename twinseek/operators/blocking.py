@@ -204,14 +204,6 @@ def key_shares(records: DataFrame, rules: list[Rule]) -> DataFrame:
             .withColumn("valid", F.col("min_share") > F.lit(0.3)))
 
 
-def pair_limits(n: int) -> tuple[int, int, int]:
-    """(min, max, ideal) affordable pair counts for ``n`` records."""
-    low = max(100, int(n * 0.0001))
-    high = min(10 ** 9, 2 * 10 ** 7 * max(1, n // 10 ** 6))
-    ideal = max(10 ** 6, int(n * 0.001))
-    return low, high, ideal
-
-
 def select_rules(counts: DataFrame, n_records: Column | int, keep: int = 5) -> DataFrame:
     """Reason and keep flag for every counted rule.
 

@@ -2,9 +2,10 @@
 
 Level -1 means a value is missing on either side; 0 means no agreement;
 higher levels mean closer values. Everything but Jaro-Winkler (and the full
-Damerau distance) is a built-in expression; the Jaro-Winkler UDF is only fed
-value pairs that are both present and differ, so equal values never reach
-Python.
+Damerau distance) is a built-in expression. The Jaro-Winkler UDF is only fed
+value pairs that are present, differ, and whose JVM-side upper bound can
+still reach the lowest threshold of the level scale; every other pair gets
+its level without leaving the JVM.
 """
 
 from __future__ import annotations
