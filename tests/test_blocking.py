@@ -87,3 +87,20 @@ def test_rule_selection_rules(spark):
     assert rows["r0"] == ("zero_comparisons", False) and rows["r1"] == ("too_few_comparisons", False)
     kept = sorted(k for k, v in rows.items() if v[1])
     assert kept == ["r3", "r4", "r5", "r6", "r7"]
+
+
+def test_random_tables_against_brute_force(spark):
+    import random
+
+    random.seed(17)
+    rules_keys = [("a",), ("b", "c"), ("c",)]
+    rules = [bl.Rule(f"r{i}", keys) for i, keys in enumerate(rules_keys)]
+    for trial in range(4):
+        # Made-up tables: few distinct values (so blocks collide), nulls and blank strings.
+        rows = [{"id": f"x{i:03d}", "a": random.choice(["p", "q", None, ""]), "b": random.choice(["1", "2", None]),
+                 "c": random.choice(["u", "v", "w", None])} for i in range(random.randint(2, 60))]
+        df = spark.createDataFrame(rows, "id string, a string, b string, c string")
+        got = {(r["id_l"], r["id_r"]): r["match_key"] for r in bl.pairs(df, rules, id_col="id", max_block=5).collect()}
+        assert got == _brute(rows, rules_keys)
+        flipped = {(r["id_l"], r["id_r"]) for r in bl.pairs(df, rules[::-1], id_col="id", max_block=5).collect()}
+        assert flipped == set(got)
