@@ -30,7 +30,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     mins = both.groupBy("src").agg(F.min("dst").alias("m"))
     lab = both.join(mins, "src").withColumn("m", F.least("m", "src"))
-    return lab.where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct()
+    # No distinct here: small-star groups by node and deduplicates its own output.
+    return lab.where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
