@@ -72,3 +72,20 @@ def test_random_pairs_uniform_and_distinct(spark):
     pairs = md.random_pairs(df, "id", [], 20000, 300).collect()
     assert all(r["id_l"] < r["id_r"] for r in pairs)
     assert abs(len(pairs) - 20000) < 2000
+
+
+def test_u_from_random_pairs_within_error(spark):
+    from twinseek.plans import auto
+
+    # Made-up records: 2100 ids (about 2.2M pairs, so pairs are sampled), key k with skewed frequencies.
+    n = 2100
+    df = spark.range(n).select(F.format_string("r%05d", "id").alias("id"),
+                               F.when(F.col("id") % 10 < 5, "a").when(F.col("id") % 10 < 8, "b")
+                               .when(F.col("id") % 10 < 9, "c").otherwise(F.col("id").cast("string")).alias("k"))
+    comp = cmp.Comparison("k", cmp.exact_levels, 1)
+    rows = {r["level"]: (r["share"], r["n"]) for r in auto.estimate_u(df, [comp], n, "id", max_pairs=1_000_000).collect()}
+    counts = {"a": 1050, "b": 630, "c": 210}
+    exact = sum(c * (c - 1) / 2 for c in counts.values()) / (n * (n - 1) / 2)
+    share, sampled = rows[1]
+    assert 900_000 < sampled < 1_100_000
+    assert abs(share - exact) <= 4 * math.sqrt(exact * (1 - exact) / sampled) + 1e-5
