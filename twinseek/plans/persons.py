@@ -350,10 +350,17 @@ def _valid_rules(spark: SparkSession, records: DataFrame) -> list[bl.Rule]:
     return [r for r in candidate_rules() if r.name in valid]
 
 
+def _materialised(df: DataFrame, cached: DataFrame) -> DataFrame:
+    """A small result (one row per rule) computed now, so the cached input can be released."""
+    rows = df.collect()
+    cached.unpersist()
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def rule_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs each valid candidate rule would produce, counted without building pairs."""
     records = rule_ready_persons(spark, folder).cache()
-    return bl.rule_pair_counts(records, _valid_rules(spark, records))
+    return _materialised(bl.rule_pair_counts(records, _valid_rules(spark, records)), records)
 
 
 def rule_selection(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,7 +368,7 @@ def rule_selection(spark: SparkSession, folder: str) -> DataFrame:
     records = rule_ready_persons(spark, folder).cache()
     counts = bl.rule_pair_counts(records, _valid_rules(spark, records))
     n = records.count()
-    return bl.select_rules(counts, n)
+    return _materialised(bl.select_rules(counts, n), records)
 
 
 SKEW_RULES = [
