@@ -47,6 +47,7 @@ def _same(spark_df, duck_df, key):
     (P.geo_keys, P.GEO_KEYS_SQL, ["unique_id"]),
     (P.match_weights, P.MATCH_WEIGHTS_SQL, ["comparison", "level"]),
     (A.website_domains, A.WEBSITE_DOMAINS_SQL, ["website"]),
+    (A.accounts_candidate_pairs, A.ACCOUNTS_CANDIDATE_PAIRS_SQL, ["account_number_l", "account_number_r"]),
     (D.model_roundtrip, D.MODEL_ROUNDTRIP_SQL, ["comparison", "level"]),
 ])
 def test_reference_sql(spark, small, job, sql, key):
