@@ -50,6 +50,7 @@ def _same(spark_df, duck_df, key):
     (A.accounts_candidate_pairs, A.ACCOUNTS_CANDIDATE_PAIRS_SQL, ["account_number_l", "account_number_r"]),
     (A.accounts_rule_pair_counts, A.ACCOUNTS_RULE_PAIR_COUNTS_SQL, ["rule"]),
     (A.normalise_last_seen, A.NORMALISE_LAST_SEEN_SQL, ["last_seen"]),
+    (I.complete_intake_names, I.COMPLETE_INTAKE_NAMES_SQL, ["intake_id"]),
     (D.model_roundtrip, D.MODEL_ROUNDTRIP_SQL, ["comparison", "level"]),
 ])
 def test_reference_sql(spark, small, job, sql, key):

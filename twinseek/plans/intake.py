@@ -82,3 +82,27 @@ def check_intake_batch(spark: SparkSession, folder: str) -> DataFrame:
     n = persons(spark, folder).count()
     result = check_batch(spark, folder, submitted, n)
     return sinks.write_parquet(result, output_dir(spark, "intake_check"))
+
+
+# ---------------------------------------------------------------- the same results stated in DuckDB SQL, used by the tests
+
+# Missing first, last and full names of submitted records filled from the name fields they carry.
+COMPLETE_INTAKE_NAMES_SQL = r"""
+WITH i AS (SELECT DISTINCT intake_id, name, first_name, last_name, full_name FROM intake),
+m AS (SELECT *,
+    (name IS NULL OR regexp_replace(name, '^\s+|\s+$', '', 'g') = '') AS name_missing,
+    (first_name IS NULL OR regexp_replace(first_name, '^\s+|\s+$', '', 'g') = '') AS fn_missing,
+    (last_name IS NULL OR regexp_replace(last_name, '^\s+|\s+$', '', 'g') = '') AS ln_missing,
+    (full_name IS NULL OR regexp_replace(full_name, '^\s+|\s+$', '', 'g') = '') AS full_missing
+  FROM i),
+b AS (SELECT *, CASE WHEN NOT name_missing THEN regexp_replace(name, '^\s+|\s+$', '', 'g')
+                     WHEN NOT full_missing THEN regexp_replace(full_name, '^\s+|\s+$', '', 'g') END AS base FROM m),
+w AS (SELECT *, list_filter(string_split(base, ' '), lambda x: x <> '') AS words FROM b),
+f AS (SELECT intake_id, name, full_name, full_missing, name_missing,
+        CASE WHEN NOT fn_missing THEN first_name WHEN len(words) >= 2 THEN words[1] END AS fn,
+        CASE WHEN NOT ln_missing THEN last_name WHEN len(words) >= 2 THEN words[-1] END AS ln FROM w)
+SELECT intake_id, fn AS first_name, ln AS last_name,
+  CASE WHEN NOT full_missing THEN full_name WHEN fn IS NOT NULL AND ln IS NOT NULL THEN fn || ' ' || ln
+       WHEN NOT name_missing THEN name END AS full_name
+FROM f
+"""
