@@ -141,8 +141,10 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     # Band values that several classes share, with the sketches of their classes.
     keyed = classes.select("node", F.explode("bands").alias("band"))
-    shared = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("first"),
-                                       F.max("node").alias("last")).where("size > 1")
+    # Leaders differ from band to band, so that a large group is compared with many of its members.
+    order = F.xxhash64("band", "node")
+    shared = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min_by("node", order).alias("first"),
+                                       F.max_by("node", order).alias("last")).where("size > 1")
     members = keyed.join(shared, "band").select("band", "node", "first", "last").checkpoint()
     nodes = members.select("node").distinct().checkpoint()
     sketched = classes.join(nodes, "node", "left_semi").select("node", F.struct("n", "registers").alias("s")).checkpoint()
