@@ -17,7 +17,7 @@ def test_examples():
     assert round(jaro("martha", "marhta"), 4) == 0.9444
     assert jaro_winkler("abcd", "axyz") == 0.5
     assert round(jaro_winkler("dixon", "dicksonx"), 4) == 0.8133
-    assert round(jaro("abcvwxyz", "cabvwxyz"), 4) == 0.9583
+    assert round(jaro("abcvwxyz", "cabvwxyz"), 4) == 0.9375
     assert jaro_winkler("", "a") == 0.0 and jaro_winkler("", "") == 1.0
     assert damerau_levenshtein("ca", "abc") == 2
 

@@ -50,7 +50,7 @@ def jaro(s: str, t: str) -> float:
     if m == 0:
         return 0.0
     t_match = [t[j] for j in range(lt) if t_used[j]]
-    half = sum(1 for a, b in zip(s_match, t_match) if a != b) // 2
+    half = sum(1 for a, b in zip(s_match, t_match) if a != b) / 2
     return (m / ls + m / lt + (m - half) / m) / 3.0
 
 
@@ -139,7 +139,7 @@ def _jw_chunk(a: list[str], b: list[str]) -> np.ndarray:
     rb, cb = np.nonzero(used_b)
     seq_b[rb, np.cumsum(used_b, axis=1)[rb, cb] - 1] = B[rb, cb]
     slots = np.arange(width_a)[None, :] < m[:, None]
-    half = ((seq_a != seq_b) & slots).sum(axis=1) // 2
+    half = ((seq_a != seq_b) & slots).sum(axis=1) / 2
     with np.errstate(divide="ignore", invalid="ignore"):
         jaro = np.where(m > 0, (m / np.maximum(la, 1) + m / np.maximum(lb, 1) + (m - half) / np.maximum(m, 1)) / 3.0, 0.0)
     k = min(4, width_a, width_b)

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from twinseek.session import checkpoint_dir
 
-MAX_ROUNDS = 60
-
 
 def _fingerprint(edges: DataFrame) -> tuple[int, int]:
     row = edges.agg(F.count(F.lit(1)).alias("n"),
@@ -56,7 +54,7 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     current = current.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
     current = current.checkpoint()
     previous = _fingerprint(current)
-    for _ in range(MAX_ROUNDS):
+    while True:
         current = _small_star(_large_star(current)).checkpoint()
         now = _fingerprint(current)
         if now == previous:

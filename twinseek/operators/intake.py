@@ -45,13 +45,13 @@ def complete_names(df: DataFrame) -> DataFrame:
 
 
 # An amount is read when it is an optional minus, digits and an optional fraction.
-AMOUNT_PATTERN = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+AMOUNT_PATTERN = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def read_amount(c: Column) -> Column:
     """The number written in ``c``, or null when it is not a plain decimal number."""
     digits_only = F.regexp_replace(c, r"[.\-]", "")
-    ok = c.rlike(AMOUNT_PATTERN) & digits_only.rlike(r"^[0-9]+$")
+    ok = c.rlike(AMOUNT_PATTERN) & digits_only.rlike(r"^[0-9]+\z")
     return F.when(ok, c.try_cast("double"))
 
 

@@ -137,7 +137,7 @@ def prior_from_pairs(n_records: int, n_pairs: int, recall: float = 0.95) -> floa
 
 def random_pairs(records: DataFrame, id_col: str, payload: list[str], max_pairs: int, n_records: int,
                  seed: int = 7) -> DataFrame:
-    """Close to ``max_pairs`` uniform random unordered pairs of distinct records.
+    """At most ``max_pairs``, and close to as many, uniform random unordered pairs of distinct records.
 
     Each record sends c = ceil(max_pairs / N) copies to the left side and c
     to the right side, each copy to a pseudo-random slot among N*c slots;
@@ -147,6 +147,8 @@ def random_pairs(records: DataFrame, id_col: str, payload: list[str], max_pairs:
     random, so it is normalised to id_l < id_r.
     """
     copies = max(1, math.ceil(max_pairs / max(n_records, 1)))
+    # A slot yields one pair on average; so many slots stay below the limit by ten standard deviations.
+    used_slots = max(1, int(max_pairs - 10 * math.sqrt(max_pairs)))
     slots = max(1, n_records * copies)
 
     def side(tag: int, suffix: str) -> DataFrame:
@@ -154,7 +156,7 @@ def random_pairs(records: DataFrame, id_col: str, payload: list[str], max_pairs:
                                   F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("_copy"))
         slot = F.pmod(F.xxhash64(F.lit(seed), F.lit(tag), F.col("_id"), F.col("_copy")), F.lit(slots))
         return exploded.select(slot.alias("_slot"), F.col("_id").alias(f"_id{suffix}"),
-                               *[F.col(c).alias(f"{c}{suffix}") for c in payload])
+                               *[F.col(c).alias(f"{c}{suffix}") for c in payload]).where(F.col("_slot") < used_slots)
 
     joined = side(1, "_l").join(side(2, "_r"), "_slot").where(F.col("_id_l") != F.col("_id_r"))
     swap = F.col("_id_l") > F.col("_id_r")

@@ -20,6 +20,7 @@ from twinseek.operators import compare as cmp
 from twinseek.operators import enhance as en
 from twinseek.operators import model as md
 from twinseek.session import output_dir
+from twinseek.plans.rules import rules_for
 from twinseek.sources import sinks
 from twinseek.sources.tables import PERSON_COLUMNS, persons, read_table
 
@@ -295,35 +296,18 @@ def cluster_size_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- blocking diagnostics
 
+# Matching keys that rule_ready_persons derives.
+PERSON_KEYS = {
+    "customer_id", "customer_id_mod_1000", "customer_id_hash", "email_norm", "phone_digits", "phone_last7", "zip_norm",
+    "date_norm", "address_norm", "address_street", "geo_lat_norm", "geo_lon_norm", "geo_lat_rounded", "geo_lon_rounded",
+    "url_domain", "url_subdomain", "first_name_norm", "last_name_norm", "first_name_metaphone", "last_name_metaphone",
+    "city_norm", "first_name_first_char", "source", "created_at", "created_year_month",
+}
+
+
 def candidate_rules() -> list[bl.Rule]:
     """The candidate blocking rules for person records, in their fixed order."""
-    return [
-        bl.Rule("exact_customer_id", ("customer_id",)),
-        bl.Rule("customer_id_mod_1000", ("customer_id_mod_1000",)),
-        bl.Rule("hash_customer_id", ("customer_id_hash",)),
-        bl.Rule("exact_email", ("email_norm",)),
-        bl.Rule("exact_phone", ("phone_digits",)),
-        bl.Rule("phone_last7", ("phone_last7",)),
-        bl.Rule("exact_zip", ("zip_norm",)),
-        bl.Rule("exact_date", ("date_norm",)),
-        bl.Rule("exact_address", ("address_norm",)),
-        bl.Rule("address_street", ("address_street",)),
-        bl.Rule("exact_geo_lat", ("geo_lat_norm",)),
-        bl.Rule("exact_geo_lon", ("geo_lon_norm",)),
-        bl.Rule("geo_lat_rounded", ("geo_lat_rounded",)),
-        bl.Rule("geo_lon_rounded", ("geo_lon_rounded",)),
-        bl.Rule("url_domain_exact", ("url_domain",)),
-        bl.Rule("url_subdomain", ("url_subdomain",)),
-        bl.Rule("exact_first_last_name", ("first_name_norm", "last_name_norm")),
-        bl.Rule("metaphone_full_name", ("first_name_metaphone", "last_name_metaphone")),
-        bl.Rule("exact_last_name_metaphone", ("last_name_metaphone",)),
-        bl.Rule("zip_lastname_meta", ("zip_norm", "last_name_metaphone")),
-        bl.Rule("city_firstname", ("city_norm", "first_name_norm")),
-        bl.Rule("first_name_first_char", ("first_name_first_char",)),
-        bl.Rule("exact_source", ("source",)),
-        bl.Rule("exact_timestamp", ("created_at",)),
-        bl.Rule("timestamp_year_month", ("created_year_month",)),
-    ]
+    return rules_for(PERSON_KEYS, id="customer_id", category="source", time="created_at", month="created_year_month")
 
 
 def rule_ready_persons(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,9 @@
 
 Submitted records arrive as Parquet files in a folder and are read with
 their declared schema. Redeliveries repeat a message exactly (same
-intake_id and received_at), so deduplication keys on (intake_id, event time)
-under a watermark: state is dropped once the watermark passes, and a copy
-arriving later than that is late data that Spark discards - correct,
-because its first copy has already been passed on.
+intake_id and received_at). Each micro-batch drops the messages that a log of
+earlier batches already holds, so a copy may come any time later and messages
+may arrive in any order: no watermark discards them.
 
 Every job keeps its progress in a checkpoint folder and writes each
 micro-batch to its own epoch folder with overwrite, so a restart after a
@@ -18,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.query import StreamingQuery
 
 from twinseek.operators import intake as ik
 from twinseek.session import output_dir
@@ -30,64 +30,81 @@ INTAKE_SCHEMA = T.StructType([
                                                  "zip", "city", "state", "address", "dob", "amount"]],
 ])
 
-# How long after its first arrival a redelivered copy is still caught by state.
-REDELIVERY_WINDOW = "1 hour"
-# How long after submission a record may still arrive and be counted in its day.
-LATE_ARRIVAL_WINDOW = "41 days"
-
 
 def read_intake_stream(spark: SparkSession, folder: str, files: str = "intake*.parquet") -> DataFrame:
-    """Submitted records as a stream: Parquet files in ``folder`` whose names match ``files``."""
-    return spark.readStream.schema(INTAKE_SCHEMA).option("pathGlobFilter", files).parquet(folder)
+    """Submitted records as a stream: the Parquet files, or folders of part files, in ``folder`` whose names match ``files``."""
+    return spark.readStream.schema(INTAKE_SCHEMA).parquet(f"{folder.rstrip('/')}/{files}")
+
 
+def start_log(spark: SparkSession, log: str) -> None:
+    """An empty first entry, so that a message log can be read before anything arrives."""
+    spark.createDataFrame([], INTAKE_SCHEMA).write.mode("ignore").parquet(f"{log}/epoch=-1")
 
-def drop_redeliveries(stream: DataFrame) -> DataFrame:
-    """Each message once: dedupe on intake_id and arrival time under a watermark on arrival time."""
-    ev = stream.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    return ev.withWatermark("_arrival", REDELIVERY_WINDOW).dropDuplicates(["intake_id", "_arrival"]).drop("_arrival")
 
+def log_first_deliveries(batch: DataFrame, epoch_id: int, log: str) -> DataFrame:
+    """Store the messages of a micro-batch that no earlier one delivered, and return them.
 
-def _run(query_writer, trigger_once: bool) -> None:
+    A redelivered copy keeps its arrival time, so only log entries within the
+    batch's span of arrival times are read, however late the copy comes. A
+    batch that is run again after a failure replaces its own entry.
+    """
+    spark = batch.sparkSession
+    span = batch.agg(F.min("received_at").alias("low"), F.max("received_at").alias("high")).first()
+    seen = spark.read.schema(INTAKE_SCHEMA).parquet(log).where(F.col("epoch") != epoch_id)
+    if span["low"] is not None:
+        seen = seen.where(F.col("received_at").isNull() | F.col("received_at").between(F.lit(span["low"]), F.lit(span["high"])))
+    path = f"{log}/epoch={epoch_id}"
+    batch.dropDuplicates(["intake_id"]).join(seen.select("intake_id"), "intake_id", "left_anti") \
+        .select(*INTAKE_SCHEMA.names).write.mode("overwrite").parquet(path)
+    return spark.read.schema(INTAKE_SCHEMA).parquet(path)
+
+
+def _run(query_writer, trigger_once: bool) -> StreamingQuery:
+    """Start a query; with ``trigger_once`` it has worked off all input when this returns."""
     writer = query_writer.trigger(availableNow=True) if trigger_once else query_writer.trigger(processingTime="10 seconds")
     q = writer.start()
     if trigger_once:
         q.awaitTermination()
-
-
-def _epoch_writer(sink: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id}")
-    return write
+    return q
 
 
 def redelivery_dedup(spark: SparkSession, folder: str, sink: str | None = None, trigger_once: bool = True) -> str:
     """Stream submitted records to a Parquet table, each message once; returns the table folder."""
     sink = sink or output_dir(spark, "intake_dedup")
-    deduped = drop_redeliveries(read_intake_stream(spark, folder))
-    writer = (deduped.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", f"{sink}/_checkpoint").option("path", f"{sink}/data"))
+    start_log(spark, f"{sink}/data")
+
+    def store(batch: DataFrame, epoch_id: int) -> None:
+        log_first_deliveries(batch, epoch_id, f"{sink}/data")
+
+    writer = read_intake_stream(spark, folder).writeStream.foreachBatch(store) \
+        .option("checkpointLocation", f"{sink}/_checkpoint")
     _run(writer, trigger_once)
     return f"{sink}/data"
 
 
 def intake_redelivery_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every submitted message once, after streaming the whole intake."""
-    return spark.read.schema(INTAKE_SCHEMA).parquet(redelivery_dedup(spark, folder))
+    return spark.read.schema(INTAKE_SCHEMA).parquet(redelivery_dedup(spark, folder)).select(*INTAKE_SCHEMA.names)
 
 
 def daily_counts(spark: SparkSession, folder: str, sink: str | None = None, trigger_once: bool = True) -> str:
     """Stream per-day submission counts, updating a day when late records arrive; returns the sink folder."""
     sink = sink or output_dir(spark, "intake_daily")
-    stream = read_intake_stream(spark, folder).where(F.col("submitted_at").isNotNull())
-    ev = stream.withColumn("_submitted", F.col("submitted_at").cast("timestamp"))
-    once = ev.withWatermark("_submitted", LATE_ARRIVAL_WINDOW).dropDuplicates(["intake_id", "_submitted"])
+    log = f"{sink}/messages"
+    start_log(spark, log)
     late = F.col("received_at") > F.col("submitted_at") + F.expr("INTERVAL 1 HOUR")
-    counts = (once.groupBy(F.window("_submitted", "1 day").alias("w"))
-              .agg(F.count(F.lit(1)).alias("submissions"), F.sum(late.cast("long")).alias("late"))
-              .select(F.to_date(F.col("w.start")).alias("day"), "submissions", "late"))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_epoch_writer(f"{sink}/updates"))
-              .option("checkpointLocation", f"{sink}/_checkpoint"))
-    _run(writer, trigger_once)
+
+    def count_days(batch: DataFrame, epoch_id: int) -> None:
+        """Recount the days that new messages belong to, from all messages so far."""
+        day = F.to_date("submitted_at").alias("day")
+        touched = log_first_deliveries(batch, epoch_id, log).select(day).where("day IS NOT NULL").distinct()
+        messages = spark.read.schema(INTAKE_SCHEMA).parquet(log).where(F.col("epoch") <= epoch_id).select(day, late.alias("late"))
+        messages.join(touched, "day", "left_semi").groupBy("day") \
+            .agg(F.count(F.lit(1)).alias("submissions"), F.sum(F.col("late").cast("long")).alias("late")) \
+            .write.mode("overwrite").parquet(f"{sink}/updates/epoch={epoch_id}")
+
+    _run(read_intake_stream(spark, folder).writeStream.foreachBatch(count_days)
+         .option("checkpointLocation", f"{sink}/_checkpoint"), trigger_once)
     return f"{sink}/updates"
 
 
@@ -122,14 +139,16 @@ def continuous_check(spark: SparkSession, folder: str, sink: str | None = None,
     clusters = write_parquet(read_table(spark, folder, "cluster_map").select("unique_id", "cluster_id"),
                              f"{sink}/cluster_map")
 
+    start_log(spark, f"{sink}/messages")
+
     def check(batch: DataFrame, epoch_id: int) -> None:
+        batch = log_first_deliveries(batch, epoch_id, f"{sink}/messages")
         _, quarantine = ik.conform(batch)
         quarantine.write.mode("overwrite").parquet(f"{sink}/quarantine/epoch={epoch_id}")
         result = check_batch(spark, folder, batch, n, stored, model, clusters)
         result.write.mode("overwrite").parquet(f"{sink}/results/epoch={epoch_id}")
 
-    deduped = drop_redeliveries(read_intake_stream(spark, folder))
-    writer = deduped.writeStream.foreachBatch(check).option("checkpointLocation", f"{sink}/_checkpoint")
+    writer = read_intake_stream(spark, folder).writeStream.foreachBatch(check).option("checkpointLocation", f"{sink}/_checkpoint")
     _run(writer, trigger_once)
     return f"{sink}/results"
 
