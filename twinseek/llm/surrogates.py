@@ -38,6 +38,14 @@ PATTERNS = {
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 
+def has_entity(text: Column) -> Column:
+    """Whether a text holds any entity. Texts without a digit, an @ or a title are told apart without the long pattern."""
+    cue = text.rlike("[0-9@]")
+    for title in (t for own in TITLES.values() for t in own):
+        cue = cue | text.contains(title)
+    return F.coalesce(F.when(cue, text.rlike(ANY)), F.lit(False))
+
+
 def entity_kind(value: Column) -> Column:
     kind = F.when(value.contains("@"), "email").when(value.rlike(r"^[0-9]+(\.[0-9]+){3}$"), "address") \
         .when(value.rlike(r"^[+(0-9]"), "number")
@@ -114,17 +122,18 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with every entity in its texts replaced, and ``n_entities``; null and empty texts stay as they are."""
     checkpoint_dir(docs.sparkSession)
-    found = F.regexp_extract_all(F.col(text_col), F.lit(ANY), F.lit(0))
-    keyed = docs.withColumn("n_entities", F.coalesce(F.size(F.when(F.col(text_col).isNotNull(), found)), F.lit(0)).cast("long"))
-    mentions = docs.where(F.col(text_col).rlike(ANY)).select(text_key(text_col).alias("key"), found.alias("found")) \
+    source, found = F.col(text_col), F.regexp_extract_all(F.col(text_col), F.lit(ANY), F.lit(0))
+    some, plain = docs.where(has_entity(source)), docs.where(~has_entity(source))
+    mentions = some.select(text_key(text_col).alias("key"), found.alias("found")) \
         .dropDuplicates(["key"]).select("key", F.posexplode("found").alias("at", "value")).checkpoint()
     replaced = mentions.join(assign_surrogates(mentions, key), "value").groupBy("key") \
         .agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("surrogates")).checkpoint()
-    some = keyed.where("n_entities > 0").withColumn("__key", text_key(text_col)) \
-        .join(replaced.withColumnsRenamed({"key": "__key", "surrogates": "__surrogates"}), "__key")
-    pieces = F.split(F.col(text_col), ANY, -1)
-    text = F.array_join(F.zip_with(pieces, "__surrogates", lambda gap, s: F.concat(gap, F.coalesce(s["surrogate"], F.lit("")))), "")
-    return keyed.where("n_entities = 0").unionByName(some.withColumn(text_col, text).select(*keyed.columns))
+    text = F.array_join(F.zip_with(F.split(source, ANY, -1), "__surrogates",
+                                   lambda gap, s: F.concat(gap, F.coalesce(s["surrogate"], F.lit("")))), "")
+    some = some.withColumn("__key", text_key(text_col)) \
+        .join(replaced.withColumnsRenamed({"key": "__key", "surrogates": "__surrogates"}), "__key") \
+        .withColumns({text_col: text, "n_entities": F.size("__surrogates").cast("long")})
+    return plain.withColumn("n_entities", F.lit(0).cast("long")).unionByName(some.select(*docs.columns, "n_entities"))
 
 
 def documents_without_personal_data(spark: SparkSession, folder: str, key: str = "twinseek") -> DataFrame:
