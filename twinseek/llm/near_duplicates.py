@@ -8,9 +8,9 @@ pairs within a group of copies, the work goes in three steps:
 1. Documents with equal shingle sets form one class and go on as one.
 2. Per band value, every class is compared with two leading classes only, and
    confirmed links join classes to components.
-3. Classes that share a band value but lie in different components are joined,
-   and the sketches' estimate inside the join condition lets only plausible
-   pairs out.
+3. Classes that share a band value but lie in different components are joined.
+   They get a finer sketch, one mantissa bit of many more registers, and the
+   estimates inside the join condition let only plausible pairs out.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -35,14 +35,23 @@ SIMILARITY = 75
 BANDS, ROWS = 32, 5
 REGISTERS = BANDS * ROWS
 
-# A register keeps 5 bits of leading zeros and so many bits of mantissa; four registers fill a 64-bit word.
-MANTISSA = 9
+# A register keeps 5 bits of leading zeros and so many bits of mantissa. With a bit to spare each, the registers of a
+# band fill a 64-bit word, which also serves as the band's join key.
+MANTISSA = 6
+LANE = 5 + MANTISSA + 1
 
 # Chance that registers of different minima agree (from the densities of the minima of sets of like size).
 COLLISION = 0.17 / 2 ** MANTISSA
 
+# Registers of the finer sketch, which keeps one bit of each.
+FINE = 2048
+
 _PERMUTATION = np.random.default_rng(7).integers(0, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BAND = np.random.default_rng(8).integers(0, 1 << 63, ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+_FINE_PERMUTATION = np.random.default_rng(9).integers(0, 1 << 63, FINE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+# Products of hashes and permutations that are held at a time.
+PART = 1 << 20
 
 
 def _compress(minima: np.ndarray) -> np.ndarray:
@@ -53,12 +62,12 @@ def _compress(minima: np.ndarray) -> np.ndarray:
     return zeros.astype(np.uint64) << np.uint64(MANTISSA) | mantissa
 
 
-SKETCH = "struct<n:bigint, key:struct<a:bigint,b:bigint>, registers:array<bigint>, bands:array<bigint>>"
+SKETCH = "struct<n:bigint, key:struct<a:bigint,b:bigint>, bands:array<bigint>>"
 
 
 def sketch(texts: pa.Array) -> pa.Array:
-    """Shingle count, a 128-bit key of the shingle set, compressed registers and band values of each text."""
-    counts, keys, registers, bands = [], [], [], []
+    """Shingle count, a 128-bit key of the shingle set, the compressed registers of each band of each text."""
+    counts, keys, bands = [], [], []
     for sets, bounds in distinct_runs(texts, SHINGLE):
         n = np.diff(bounds)
         at = bounds[:-1][n > 0]
@@ -67,24 +76,18 @@ def sketch(texts: pa.Array) -> pa.Array:
         if len(at):
             own[n > 0] = np.stack([_compress(np.minimum.reduceat(sets * p, at)) for p in _PERMUTATION], 1)
             key[n > 0] = np.stack([np.add.reduceat(mix(sets + np.uint64(salt)), at) for salt in (1, 2)], 1)
-        lanes = own.reshape(len(n), -1, 4) << np.array([0, 16, 32, 48], np.uint64)
+        lanes = own.reshape(len(n), BANDS, ROWS) << np.arange(0, ROWS * LANE, LANE, dtype=np.uint64)
         counts.append(n)
         keys.append(key)
-        registers.append(np.bitwise_or.reduce(lanes, 2))
-        values = (own.reshape(len(n), BANDS, ROWS) * _BAND).sum(2, dtype=np.uint64)
-        bands.append(mix(values + np.arange(BANDS, dtype=np.uint64)))
+        bands.append(np.bitwise_or.reduce(lanes, 2))
 
     def joined(parts: list, width: int) -> np.ndarray:
         return np.concatenate([np.zeros((0, width), np.uint64), *parts]).view(np.int64)
 
-    def arrays(values: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * values.shape[1], pa.int32()), values.ravel())
-
-    key = joined(keys, 2)
+    key, bands = joined(keys, 2), joined(bands, BANDS)
     key = pa.StructArray.from_arrays([pa.array(key[:, 0].copy()), pa.array(key[:, 1].copy())], ["a", "b"])
-    return pa.StructArray.from_arrays(
-        [pa.array(np.concatenate([np.zeros(0, np.int64), *counts])), key, arrays(joined(registers, REGISTERS // 4)),
-         arrays(joined(bands, BANDS))], ["n", "key", "registers", "bands"])
+    bands = pa.ListArray.from_arrays(pa.array(np.arange(len(bands) + 1) * BANDS, pa.int32()), bands.ravel())
+    return pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *counts])), key, bands], ["n", "key", "bands"])
 
 
 def shingle_set(texts: pa.Array) -> pa.Array:
@@ -93,6 +96,22 @@ def shingle_set(texts: pa.Array) -> pa.Array:
                      for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
 
 
+def fine_bits(sets: pa.Array) -> pa.Array:
+    """The finer sketch of each packed shingle set."""
+    out = []
+    for packed in sets:
+        own = np.frombuffer(packed.as_py(), np.uint64)
+        minima = np.full(FINE, ~np.uint64(0))
+        for at in range(0, len(own), PART):
+            part = own[at:at + PART]
+            step = max(1, PART // len(part))
+            for k in range(0, FINE, step):
+                least = (part * _FINE_PERMUTATION[k:k + step, None]).min(1)
+                minima[k:k + step] = np.minimum(minima[k:k + step], least)
+        out.append(np.packbits((minima >> np.uint64(20) & np.uint64(1)).astype(np.uint8)).view(np.int64))
+    return pa.array(out, pa.list_(pa.int64()))
+
+
 def similar(left: pa.Array, right: pa.Array) -> pa.Array:
     """Whether two packed shingle sets reach the similarity."""
     out = []
@@ -106,18 +125,32 @@ def similar(left: pa.Array, right: pa.Array) -> pa.Array:
 def plausible(a: str, b: str) -> Column:
     """Whether the estimated similarity of two sketches is within four standard errors of the threshold or above.
 
-    Equal registers are counted four to a 64-bit word, and the count is
-    corrected for registers that agree by chance.
+    Unequal registers are counted a band at a time, and the count is corrected
+    for registers that agree by chance.
     """
     threshold = SIMILARITY / 100
     least = threshold - 4 * (threshold * (1 - threshold) / REGISTERS) ** 0.5
     most_unequal = int(REGISTERS * (1 - COLLISION) * (1 - least))
-    unequal = " + ".join(f"bit_count(((get({a}.registers, {i}) ^ get({b}.registers, {i})) + {0x3FFF3FFF3FFF3FFF}) "
-                         f"& {0x4000400040004000})" for i in range(REGISTERS // 4))
+    ones = sum(1 << i * LANE for i in range(ROWS))
+    top = 1 << LANE - 1
+    unequal = " + ".join(f"bit_count(((get({a}.bands, {i}) ^ get({b}.bands, {i})) + {ones * (top - 1)}) & {ones * top})"
+                         for i in range(BANDS))
     sizes = f"100 * least({a}.n, {b}.n) >= {SIMILARITY} * greatest({a}.n, {b}.n)"
     return F.expr(f"{sizes} AND {unequal} <= {most_unequal}")
 
 
+def finely_plausible(a: str, b: str) -> Column:
+    """Like ``plausible``, for the finer sketches: bits of different minima differ in half of all cases."""
+    differ = (1 - SIMILARITY / 100) / 2
+    most = int(FINE * differ + 4 * (FINE * differ * (1 - differ)) ** 0.5)
+    return F.expr(" + ".join(f"bit_count(get({a}, {i}) ^ get({b}, {i}))" for i in range(FINE // 64)) + f" <= {most}")
+
+
+def first_shared(a: str, b: str) -> Column:
+    """The first band in which two sketches agree."""
+    return F.expr("CASE " + " ".join(f"WHEN get({a}.bands, {i}) = get({b}.bands, {i}) THEN {i}" for i in range(BANDS)) + " END")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(sets.toDF("src", "src_set"), "src").join(sets.toDF("dst", "dst_set"), "dst") \
         .where(F.arrow_udf(similar, "boolean")("src_set", "dst_set")).select("src", "dst").checkpoint()
@@ -136,18 +169,18 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ship_package(docs.sparkSession)
     sketches = docs.select(F.col(id_col).alias("id"), F.arrow_udf(sketch, SKETCH)(text_col).alias("s")).select("id", "s.*").checkpoint()
     classes = sketches.where("n > 0 AND id IS NOT NULL").groupBy("key") \
-        .agg(F.min("id").alias("node"), F.first("n").alias("n"), F.first("registers").alias("registers"),
-             F.first("bands").alias("bands")).checkpoint()
+        .agg(F.min("id").alias("node"), F.first("n").alias("n"), F.first("bands").alias("bands")).checkpoint()
 
     # Band values that several classes share, with the sketches of their classes.
-    keyed = classes.select("node", F.explode("bands").alias("band"))
+    keyed = classes.select("node", F.posexplode("bands").alias("at", "value")) \
+        .select("node", "at", F.xxhash64("at", "value").alias("band"))
     # Leaders differ from band to band, so that a large group is compared with many of its members.
     order = F.xxhash64("band", "node")
     shared = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min_by("node", order).alias("first"),
                                        F.max_by("node", order).alias("last")).where("size > 1")
-    members = keyed.join(shared, "band").select("band", "node", "first", "last").checkpoint()
+    members = keyed.join(shared, "band").select("band", "at", "node", "first", "last").checkpoint()
     nodes = members.select("node").distinct().checkpoint()
-    sketched = classes.join(nodes, "node", "left_semi").select("node", F.struct("n", "registers").alias("s")).checkpoint()
+    sketched = classes.join(nodes, "node", "left_semi").select("node", F.struct("n", "bands").alias("s")).checkpoint()
     sets = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")).join(nodes, "node", "left_semi") \
         .groupBy("node").agg(F.max("text").alias("text")).select("node", F.arrow_udf(shingle_set, "binary")("text").alias("set")).checkpoint()
 
@@ -159,14 +192,17 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     # What the leaders left apart: pairs of different components, out of the band values that still hold several.
     component = connected_components(links, "src", "dst").checkpoint()
-    apart = members.select("band", "node").join(component, "node", "left") \
+    apart = members.select("band", "at", "node").join(component, "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))
     mixed = apart.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = apart.join(mixed.select("band"), "band", "left_semi").join(sketched, "node").checkpoint()
+    apart = apart.join(mixed.select("band"), "band", "left_semi").checkpoint()
+    fine = sets.join(apart.select("node").distinct(), "node", "left_semi").select("node", F.arrow_udf(fine_bits, "array<bigint>")("set").alias("fine"))
+    apart = apart.join(sketched.join(fine, "node"), "node").checkpoint()
     a, b = apart.alias("a"), apart.alias("b")
     left = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.node") < F.col("b.node"))
-                  & (F.col("a.component") != F.col("b.component")) & plausible("a.s", "b.s")) \
-        .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct()
+                  & (F.col("a.component") != F.col("b.component")) & plausible("a.s", "b.s")
+                  & finely_plausible("a.fine", "b.fine") & (F.col("a.at") == first_shared("a.s", "b.s"))) \
+        .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
     component = connected_components(links.union(_confirmed(left, sets)), "src", "dst")
 
     classes = classes.select("key", "node").join(component, "node", "left") \
