@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinseek.llm.shingles import mix
-from twinseek.session import checkpoint_dir, ship_package
+from twinseek.session import output_dir, ship_package
+from twinseek.sources.sinks import write_parquet
 from twinseek.sources.tables import read_table
 
 LENGTH = 50
@@ -69,18 +70,18 @@ def ranges(text: bytes) -> np.ndarray:
     return np.concatenate(found)
 
 
-def string_hashes(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """(hash, position) of every string that starts in the given (first, number) spans."""
+def string_hashes(text: bytes, spans: list[tuple[int, int]]) -> np.ndarray:
+    """Rows (hash, position) of every string that starts in the given (first, number) spans."""
     wanted = np.zeros(len(text) + 1, np.int64)
     for first, n in spans:
         wanted[first] += 1
         wanted[first + n] -= 1
     wanted = np.cumsum(wanted) > 0
-    out = []
+    out = [np.zeros((0, 2), np.int64)]
     for at, data, sums in _parts(text):
         start = np.flatnonzero(wanted[at:at + len(data) - LENGTH + 1])
-        out += zip(_hashes(sums, start, start + LENGTH).view(np.int64).tolist(), (start + at).tolist(), strict=True)
-    return out
+        out.append(np.stack([_hashes(sums, start, start + LENGTH).view(np.int64), start + at], 1))
+    return np.concatenate(out)
 
 
 def remove_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[tuple[int, int]]]:
@@ -102,14 +103,20 @@ def _pairs(value: pa.Scalar) -> list[tuple[int, int]]:
     return [(x["at"], x["n"]) for x in value.as_py() or []]
 
 
+def _lists(rows: list[np.ndarray], names: list[str]) -> pa.Array:
+    """One list of structs for each two-dimensional array."""
+    ends = np.cumsum([0] + [len(r) for r in rows])
+    flat = np.concatenate([np.zeros((0, len(names)), np.int64), *rows])
+    fields = pa.StructArray.from_arrays([pa.array(column) for column in np.ascontiguousarray(flat.T)], names)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), fields)
+
+
 def _range_rows(texts: pa.Array) -> pa.Array:
-    return pa.array([[dict(zip(("filed", "whole", "at", "n"), r, strict=True)) for r in ranges(_bytes(t)).tolist()] for t in texts],
-                    pa.list_(pa.struct([(c, pa.int64()) for c in ("filed", "whole", "at", "n")])))
+    return _lists([ranges(_bytes(t)) for t in texts], ["filed", "whole", "at", "n"])
 
 
 def _string_rows(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.array([[{"string": h, "at": p} for h, p in string_hashes(_bytes(t), _pairs(s))] for t, s in zip(texts, spans, strict=True)],
-                    pa.list_(pa.struct([("string", pa.int64()), ("at", pa.int64())])))
+    return _lists([string_hashes(_bytes(t), _pairs(s)) for t, s in zip(texts, spans, strict=True)], ["string", "at"])
 
 
 def _cut_rows(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -121,6 +128,11 @@ def _cut_rows(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("kept", pa.binary()), ("removed", pa.list_(run))]))
 
 
+def _written(table: DataFrame) -> DataFrame:
+    """The table, read back from the shared output folder: it cuts the lineage and is a fraction of a checkpoint's size."""
+    return write_parquet(table, output_dir(table.sparkSession, "repeated-spans"))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_bytes, kept, removed): the bytes that stay of every text, and the removed runs.
 
@@ -128,7 +140,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     count as empty; texts under 50 bytes and rows without an id stay whole.
     Rows that repeat an id are told apart by their text.
     """
-    checkpoint_dir(docs.sparkSession)
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
     doc = ["id", "key"]
@@ -136,21 +147,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         *doc, F.explode(F.arrow_udf(_range_rows, "array<struct<filed:bigint,whole:bigint,at:bigint,n:bigint>>")("text")).alias("r")) \
         .select(*doc, "r.*")
     shared = rows.groupBy("filed").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("filed")
-    rows = rows.join(shared, "filed", "left_semi").checkpoint()
+    rows = _written(rows.join(shared, "filed", "left_semi"))
     wholes = rows.groupBy("filed", "whole").agg(F.min("id").alias("first"))
     several = wholes.groupBy("filed").agg(F.count(F.lit(1)).alias("wholes"))
-    judged = rows.join(wholes, ["filed", "whole"]).join(several, "filed").checkpoint()
+    judged = _written(rows.join(wholes, ["filed", "whole"]).join(several, "filed").select(*doc, "at", "n", "first", "wholes"))
     repeated = judged.where("first < id").select(*doc, F.struct("at", "n").alias("span"))
 
     # First holders of a range's text: their strings may still start in other ranges of earlier documents.
     open_ = judged.where("first = id AND wholes > 1").groupBy(*doc).agg(F.collect_list(F.struct("at", "n")).alias("spans"))
-    strings = texts.dropDuplicates(doc).join(open_, doc).select(
+    strings = _written(texts.join(open_, doc).select(
         *doc, F.explode(F.arrow_udf(_string_rows, "array<struct<string:bigint,at:bigint>>")("text", "spans")).alias("s")) \
-        .select(*doc, "s.*").checkpoint()
+        .select(*doc, "s.*"))
     earliest = strings.groupBy("string").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     single = strings.join(earliest, "string").where("first < id").select(*doc, F.struct("at", F.lit(1).cast("long").alias("n")).alias("span"))
 
-    spans = repeated.union(single).groupBy(*doc).agg(F.collect_list("span").alias("spans")).checkpoint()
+    spans = repeated.union(single).groupBy(*doc).agg(F.collect_list("span").alias("spans"))
     cut = F.arrow_udf(_cut_rows, "struct<kept:binary,removed:array<struct<start:bigint,end:bigint>>>")
     return texts.join(spans, doc, "left").withColumn("cut", cut("text", "spans")) \
         .select(F.col("id").alias(id_col), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "cut.*")
