@@ -29,10 +29,36 @@ GIVEN = {
 SYLLABLES = {"latin": ["ba", "den", "fer", "gor", "hal", "kin", "lo", "mar", "nel", "ros", "sten", "vi"],
              "cyrillic": ["ба", "вен", "гор", "дан", "ка", "лев", "мар", "нов", "ров", "сен", "тор", "чен"]}
 
+# Latin, Greek and Cyrillic letters with their accents, for use in a character class. Scripts written without spaces are
+# left out, as the words before an address would count as part of it.
+LETTERS = r"A-Za-z\u00C0-\u052F\u1E00-\u1FFF"
+
+# Dates are no telephone numbers, though they have as many digits.
+DATE = (r"(?:(?:19|20)[0-9]{2}[ ./-][01]?[0-9][ ./-][0-3]?[0-9]|[0-3]?[0-9][ ./-][0-3]?[0-9][ ./-](?:19|20)[0-9]{2}"
+        r"|[01]?[0-9][./-](?:19|20)[0-9]{2})(?![0-9])")
+
+# Layouts of telephone, card and identity numbers; the first that fits counts. Digits are counted over all groups.
+NUMBERS = [
+    # After a country or area code: groups of any size.
+    r"(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,5}\)[ .-]?)?|\([0-9]{2,5}\)[ .-]?)[0-9](?:[ ./-]?[0-9]){5,13}(?![0-9A-Za-z]|[./-][0-9])",
+    # Five pairs from a 0 on.
+    r"0[1-9](?:[ .-][0-9]{2}){4}(?![0-9A-Za-z]|[./-][0-9])",
+    # Other numbers from a 0 on: groups of any size.
+    rf"(?<![0-9][./-])(?!{DATE})0[0-9](?:[ ./-]?[0-9]){{5,13}}(?![0-9A-Za-z]|[./-][0-9])",
+    # Groups of 2 to 8 digits, 7 digits at least, not in pairs only, as lists of small numbers are.
+    rf"(?<![0-9]{{2}}[./-])(?!{DATE})(?=(?:[ /-]?[0-9]){{7}})(?=(?:[0-9]{{2}}[ /-])*[0-9]{{3}})"
+    r"[0-9]{2,8}(?:[ /-][0-9]{2,8}){1,4}(?![0-9A-Za-z]|[./-][0-9])",
+    # Groups of 3 or 4 digits, also without anything between them.
+    r"[0-9]{3,4}(?:[ .-]?[0-9]{3,4}){1,4}(?![0-9A-Za-z])",
+]
+
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    # A name starts after other characters than its own, or after leading punctuation.
+    "email": rf"(?:(?<![{LETTERS}0-9._%+-])|(?<=[.%+-])(?<=(?:^|[^{LETTERS}0-9._%+-])[.%+-]{{1,30}}))"
+             rf"[{LETTERS}0-9_][{LETTERS}0-9._%+-]*+"
+             rf"@[{LETTERS}0-9-]+(?:\.[{LETTERS}0-9-]+)*\.[{LETTERS}]{{2,}}",
     "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
-    "number": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?)?[0-9]{3,4}(?:[ .-]?[0-9]{3,4}){1,4}(?![0-9A-Za-z])",
+    "number": r"(?<![0-9A-Za-z])(?:" + "|".join(NUMBERS) + ")",
     "name": r"(?<!\p{L})(?:" + "|".join(t for own in TITLES.values() for t in own) + r")\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -47,14 +73,18 @@ def has_entity(text: Column) -> Column:
 
 
 def entity_kind(value: Column) -> Column:
-    kind = F.when(value.contains("@"), "email").when(value.rlike(r"^[0-9]+(\.[0-9]+){3}$"), "address") \
+    kind = F.when(value.contains("@"), "email").when(value.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"), "address") \
         .when(value.rlike(r"^[+(0-9]"), "number")
     return kind.otherwise("name")
 
 
 def identity(value: Column) -> Column:
-    """What makes two mentions the same entity: a number's digits without layout and country code, letters without case."""
-    return F.when(entity_kind(value) == "number", F.regexp_replace(value, r"^\+[0-9]{1,3}(?=[ .(-])|[^0-9]", "")).otherwise(F.lower(value))
+    """What makes two mentions the same entity: a number's digits without layout and country code, letters without case.
+
+    The 0 that stands for the country code within a country is left out too.
+    """
+    digits = F.regexp_replace(F.regexp_replace(value, r"^(?:\+|00)[0-9]{1,3}(?=[ .(-])|[^0-9]", ""), "^0(?=[1-9][0-9]{7})", "")
+    return F.when(entity_kind(value) == "number", digits).otherwise(F.lower(value))
 
 
 def _pick(options: list[str], *seed: Column) -> Column:
@@ -64,26 +94,31 @@ def _pick(options: list[str], *seed: Column) -> Column:
 def surrogate(value: Column, key: str, attempt: Column) -> Column:
     """The replacement of an entity on the given attempt, derived from its identity and the secret key."""
     secret = F.sha2(F.concat_ws("|", F.lit(key), identity(value), attempt), 256)
-    digits = F.char_length(F.regexp_replace(value, "[^0-9]", ""))
+    length = F.char_length(identity(value))
+
+    def recast(text: Column, number: bool = False) -> Column:
+        """Each digit and letter by another of its sort, numbered from the right.
 
-    def recast(text: Column) -> Column:
-        """Each digit and letter by another of its sort, numbered from the right."""
+        A number's country code and the 0 in its place stay, and what follows them starts with no 0.
+        """
         chars = F.split(text, "")
 
         def other(char: Column, at: Column) -> Column:
-            draw = F.xxhash64(secret, F.char_length(F.regexp_replace(F.array_join(F.slice(chars, at + 1, F.size(chars)), ""),
-                                                                     "[^0-9A-Za-z]", "")))
-            return F.when(char.rlike("[0-9]"), F.pmod(draw, F.lit(10)).cast("string")) \
-                .when(char.rlike("[a-z]"), F.char(F.pmod(draw, F.lit(26)) + 97)) \
-                .when(char.rlike("[A-Z]"), F.char(F.pmod(draw, F.lit(26)) + 65)).otherwise(char)
+            right = F.char_length(F.regexp_replace(F.array_join(F.slice(chars, at + 1, F.size(chars)), ""), f"[^0-9{LETTERS}]", ""))
+            draw = F.xxhash64(secret, right)
+            digit = F.pmod(draw, F.lit(10))
+            if number:
+                digit = F.when(right == length, F.pmod(draw, F.lit(9)) + 1).otherwise(digit)
+                return F.when(char.rlike("[0-9]") & (right <= length), digit.cast("string")).otherwise(char)
+            return F.when(char.rlike("[0-9]"), digit.cast("string")) \
+                .when(char.rlike(r"\p{Lu}"), F.char(F.pmod(draw, F.lit(26)) + 65)) \
+                .when(char.rlike(r"\p{L}"), F.char(F.pmod(draw, F.lit(26)) + 97)).otherwise(char)
 
         return F.array_join(F.transform(chars, other), "")
 
     email = F.concat(recast(F.regexp_extract(value, r"^(.*)\.[^.]*$", 1)), F.regexp_extract(value, r"\.[^.]*$", 0))
     address = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)),
                                        lambda i: (F.pmod(F.xxhash64(secret, i), F.lit(254)) + 1).cast("string")), ".")
-    prefix = F.when(digits > 10, F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0)).otherwise("")
-    number = F.concat(prefix, recast(F.substring(value, F.char_length(prefix) + 1, F.char_length(value))))
     title = F.regexp_extract(value, r"^\S+ ", 0)
     female = F.regexp_replace(title, r"\.? $", "").isin(TITLES["f"])
     names = {}
@@ -93,7 +128,7 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
         names[script] = F.concat(title, F.when(value.rlike(r" .* "), F.concat(given, F.lit(" "))).otherwise(""), family)
     name = F.when(value.rlike(r"\p{IsCyrillic}"), names["cyrillic"]).otherwise(names["latin"])
     kind = entity_kind(value)
-    return F.when(kind == "email", email).when(kind == "address", address).when(kind == "number", number).otherwise(name)
+    return F.when(kind == "email", email).when(kind == "address", address).when(kind == "number", recast(value, number=True)).otherwise(name)
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
