@@ -3,8 +3,8 @@
 Patterns find assigned passwords and tokens, access keys and long hexadecimal
 strings. A pair of first-order Markov chains over characters adds what no
 pattern names: one chain is trained on the values that the patterns found
-(random strings), the other on ordinary long identifiers of the same corpus,
-and a string counts as a secret when it is likelier under the first by a clear
+(random strings), the other on ordinary words and long identifiers of the same
+corpus, and a string counts as a secret when it is likelier under the first by a clear
 log-likelihood ratio. Everything is DataFrame expressions.
 """
 
@@ -35,8 +35,14 @@ IDENTIFIER = r"^[A-Za-z]+([_-][A-Za-z]+)*[0-9]{0,4}$"
 CODES = 128
 SYMBOLS = 41
 
-# Share of the random chain that is a uniform draw of symbols, and the prior weight of the identifier chain.
+# Ordinary words, what separates them, and what joins them in identifiers and paths. Words are shorter than the strings judged.
+WORD = r"^\p{L}{2,15}$"
+GAP = r"[^\p{L}0-9+/_=-]+"
+JOINTS = "-_/"
+
+# Shares of the random chain and of the ordinary chain that are a uniform draw of symbols, and the latter's prior weight.
 UNIFORM = 0.5
+UNIFORM_NAMES = 0.02
 PRIOR = 0.5
 
 # Log-likelihood ratio (natural) from which a string counts as random, in all and per pair of characters.
@@ -84,12 +90,13 @@ def _pairs(string: Column) -> Column:
 
 
 def train_character_model(docs: DataFrame, text_col: str = "text") -> list[float]:
-    """Log-likelihood ratio of every pair of characters: random strings against ordinary identifiers.
+    """Log-likelihood ratio of every pair of characters: random strings against ordinary words and identifiers.
 
     Labels come from the corpus, all of it: values that the patterns find are
-    random strings, other long strings made of words are identifiers. Only
-    counts per pair of characters reach Spark's driver, at most 2 x 128 x 128
-    rows. Without identifiers to compare with, no string stands out.
+    random strings, other long strings made of words are identifiers. These are
+    rare, so words count as well, as if they stood in an identifier. Only counts
+    per pair of characters reach Spark's driver, at most 2 x 128 x 128 rows.
+    Without words to compare with, no string stands out.
     """
     text = f"coalesce(`{text_col}`, '')"
     found = find_patterns(docs.select(text_col), text_col, "base")
@@ -97,19 +104,26 @@ def train_character_model(docs: DataFrame, text_col: str = "text") -> list[float
     labelled = found.select(F.explode(F.expr(
         "concat(transform(base, b -> struct(true AS random, b.value AS value)), "
         f"transform({names}, s -> struct(false AS random, s.value AS value)))")))
-    counts = labelled.select("col.random", F.explode(_pairs(F.col("col.value"))).alias("pair")) \
-        .groupBy("random", "pair").count().collect()
+    words = docs.select(F.explode(F.split(F.lower(text_col), GAP)).alias("word")).where("char_length(word) BETWEEN 2 AND 15") \
+        .groupBy("word").count().where(F.col("word").rlike(WORD))
+    joined = F.explode(F.array(*[F.concat(F.lit(j), "word", F.lit(j)) for j in JOINTS]))
+    counts = labelled.select("col.random", F.explode(_pairs(F.col("col.value"))).alias("pair"), F.lit(1).cast("long").alias("count")) \
+        .union(words.select("count", joined.alias("word")).select(F.lit(False), F.explode(_pairs(F.col("word"))), "count")) \
+        .groupBy("random", "pair").agg(F.sum("count").alias("n")).collect()
     seen = {True: [0] * CODES ** 2, False: [0] * CODES ** 2}
     for row in counts:
-        seen[row["random"]][row["pair"]] = row["count"]
+        seen[row["random"]][row["pair"]] = row["n"]
     if not any(seen[False]):
         return [0.0] * CODES ** 2
     ratio = []
     for first in range(0, CODES ** 2, CODES):
         random, names = seen[True][first:first + CODES], seen[False][first:first + CODES]
         n_random, n_names = max(1, sum(random)), sum(names) + PRIOR * SYMBOLS
-        ratio += [math.log((1 - UNIFORM) * r / n_random + UNIFORM / SYMBOLS) - math.log((n + PRIOR) / n_names)
-                  for r, n in zip(random, names, strict=True)]
+        row = [math.log((1 - UNIFORM) * r / n_random + UNIFORM / SYMBOLS)
+               - math.log((1 - UNIFORM_NAMES) * (n + PRIOR) / n_names + UNIFORM_NAMES / SYMBOLS)
+               for r, n in zip(random, names, strict=True)]
+        # Anything may follow a joint, such as the numbers of a date.
+        ratio += [min(x, 0.0) for x in row] if chr(first // CODES) in JOINTS else row
     return ratio
 
 
