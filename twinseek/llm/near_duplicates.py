@@ -156,20 +156,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         .where(F.arrow_udf(similar, "boolean")("src_set", "dst_set")).select("src", "dst").checkpoint()
 
 
-def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_shingles, component_id) of every row of ``docs``.
+def _components(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, hash, n, component, first) of every row: the hash of its text, its component and the first (id, hash) in that.
 
-    Documents are linked when 100 x shared shingles >= 75 x shingles of both;
-    ``component_id`` is the smallest id reachable over links. Texts of fewer
-    than five words are one shingle; those without words, null ones included,
-    are linked with nothing. Rows without an id take part in no link of their
-    own. Repeated rows get equal results.
+    Classes go by the key of their shingle set, so rows that repeat an id with
+    another text are told apart. Texts without words have no component.
     """
     checkpoint_dir(docs.sparkSession)
     ship_package(docs.sparkSession)
-    sketches = docs.select(F.col(id_col).alias("id"), F.arrow_udf(sketch, SKETCH)(text_col).alias("s")).select("id", "s.*").checkpoint()
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text"))
+    sketches = texts.select("id", "hash", F.arrow_udf(sketch, SKETCH)("text").alias("s")).select("id", "hash", "s.*").checkpoint()
     classes = sketches.where("n > 0 AND id IS NOT NULL").groupBy("key") \
-        .agg(F.min("id").alias("node"), F.first("n").alias("n"), F.first("bands").alias("bands")).checkpoint()
+        .agg(F.min(F.struct("id", "hash")).alias("first"), F.first("n").alias("n"), F.first("bands").alias("bands")) \
+        .withColumn("node", F.col("key.a")).checkpoint()
 
     # Band values that several classes share, with the sketches of their classes.
     keyed = classes.select("node", F.posexplode("bands").alias("at", "value")) \
@@ -181,8 +180,8 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     members = keyed.join(shared, "band").select("band", "at", "node", "first", "last").checkpoint()
     nodes = members.select("node").distinct().checkpoint()
     sketched = classes.join(nodes, "node", "left_semi").select("node", F.struct("n", "bands").alias("s")).checkpoint()
-    sets = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")).join(nodes, "node", "left_semi") \
-        .groupBy("node").agg(F.max("text").alias("text")).select("node", F.arrow_udf(shingle_set, "binary")("text").alias("set")).checkpoint()
+    firsts = classes.join(nodes, "node", "left_semi").select("first.*", "node")
+    sets = texts.join(firsts, ["id", "hash"]).groupBy("node").agg(F.max("text").alias("text")).select("node", F.arrow_udf(shingle_set, "binary")("text").alias("set")).checkpoint()
 
     led = members.select("node", F.explode(F.array("first", "last")).alias("leader")).where("node <> leader") \
         .select(F.least("node", "leader").alias("src"), F.greatest("node", "leader").alias("dst")).distinct()
@@ -205,10 +204,25 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
     component = connected_components(links.union(_confirmed(left, sets)), "src", "dst")
 
-    classes = classes.select("key", "node").join(component, "node", "left") \
-        .select("key", F.coalesce("component", "node").alias("component"))
-    return sketches.select("id", "n", F.when(F.col("n") > 0, F.col("key")).alias("key")).join(classes, "key", "left") \
-        .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    classes = classes.select("key", "node", "first").join(component, "node", "left") \
+        .select("key", "first", F.coalesce("component", "node").alias("component")).checkpoint()
+    firsts = classes.groupBy("component").agg(F.min("first").alias("first"))
+    classes = classes.select("key", "component").join(firsts, "component")
+    return sketches.select("id", "hash", "n", F.when(F.col("n") > 0, F.col("key")).alias("key")).join(classes, "key", "left").drop("key")
+
+
+def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, n_shingles, component_id) of every row of ``docs``.
+
+    Documents are linked when 100 x shared shingles >= 75 x shingles of both;
+    ``component_id`` is the smallest id reachable over links. Texts of fewer
+    than five words are one shingle; those without words, null ones included,
+    are linked with nothing. Rows without an id take part in no link of their
+    own. Repeated rows get equal results; rows that repeat an id with another
+    text are linked by their own text.
+    """
+    return _components(docs, id_col, text_col).select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("first.id", "id").alias("component_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,13 +234,14 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each component of near duplicates: the one with the smallest id.
 
-    Of rows that repeat an id of a kept text only one stays. Rows without an
-    id stay, as do texts without words.
+    Rows are told apart by id and text, so a text that is like no other stays
+    also when its id stands on further rows. Of equal rows one stays. Rows
+    without an id stay, as do texts without words.
     """
-    found = link_near_duplicates(docs, id_col, text_col).checkpoint()
-    dropped = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    kept = docs.join(dropped, id_col, "left_anti")
-    repeated = found.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col).checkpoint()
+    found = _components(docs, id_col, text_col).select("id", "hash", "first").checkpoint()
+    dropped = found.where("id <> first.id OR hash <> first.hash").select(F.col("id").alias(id_col), F.col("hash").alias("__hash")).distinct()
+    kept = docs.withColumn("__hash", F.xxhash64(text_col)).join(dropped, [id_col, "__hash"], "left_anti").select(*docs.columns)
+    repeated = found.where("id IS NOT NULL").groupBy("id").count().where("count > 1").select(F.col("id").alias(id_col)).checkpoint()
     if repeated.isEmpty():
         return kept
     return kept.join(repeated, id_col, "left_anti") \
