@@ -36,8 +36,9 @@ from twinseek.sources.tables import read_table
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
           r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-# Characters of a chunk, and of the text after it that it shares with the next one.
-CHUNK = 1 << 14
+# Characters of a chunk, and of the text after it that it shares with the next one. Shorter texts take well under a
+# tenth of a second each, so that dealing them to several tasks would cost more than it gains.
+CHUNK = 1 << 16
 OVERLAP = 256
 
 # Characters after a piece border that decide about it: the longest contraction.
@@ -144,12 +145,26 @@ def decode(token_ids: Column, ranks, pattern: str = PIECES) -> Column:
     return decode_ids(token_ids)
 
 
+class _Numbers(dict):
+    """Decimal numbers by value, written on first use."""
+
+    def __missing__(self, number: int) -> str:
+        self[number] = str(number)
+        return self[number]
+
+
+@lru_cache(maxsize=1)
+def _numbers() -> _Numbers:
+    return _Numbers()
+
+
 def listed(token_ids: Column) -> Column:
     """Packed token ids as decimal numbers with commas between them."""
 
     @F.arrow_udf("string")
     def list_ids(rows: pa.Array) -> pa.Array:
-        return pa.array([None if r.as_py() is None else ",".join(map(str, memoryview(r.as_py()).cast("I"))) for r in rows], pa.string())
+        number = _numbers().__getitem__
+        return pa.array([None if r.as_py() is None else ",".join(map(number, memoryview(r.as_py()).cast("I"))) for r in rows], pa.string())
 
     return list_ids(token_ids)
 
