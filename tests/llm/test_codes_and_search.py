@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import math
 import os
 import random
@@ -146,12 +147,14 @@ def test_tokens_equal_the_library(spark):
     # Chunks of a few characters meet every kind of border, and pieces longer than the overlap.
     for docs, chunk, overlap in ((rows.where("length(text) < 10000 OR text IS NULL"), 50, 20), (rows, ranked_bpe.CHUNK, ranked_bpe.OVERLAP)):
         got = ranked_bpe.add_token_ids(docs, ranks, chunk=chunk, overlap=overlap).withColumn("back", ranked_bpe.decode(F.col("token_ids"), ranks)) \
-            .withColumn("listed", ranked_bpe.listed(F.col("token_ids"))).collect()
+            .withColumn("digests", ranked_bpe.digests(F.col("token_ids"), ranks)).collect()
         assert len(got) == docs.count()
         for row in got:
             ids = encode(row["text"] or "")
-            assert np.frombuffer(row["token_ids"], "<u4").tolist() == ids and row["listed"] == ",".join(map(str, ids))
-            assert bytes(row["back"]) == (row["text"] or "").encode() and row["ids"] == "x"
+            assert np.frombuffer(row["token_ids"], "<u4").tolist() == ids and row["ids"] == "x"
+            text = (row["text"] or "").encode()
+            assert bytes(row["back"]) == text and tuple(row["digests"]) == (len(ids), *(
+                hashlib.sha256(whole).hexdigest() for whole in (",".join(map(str, ids)).encode(), text)))
 
 
 def test_tokens_of_an_empty_table(spark):

@@ -17,6 +17,7 @@ Token ids travel packed, as little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from array import array
 from collections.abc import Iterator
@@ -58,6 +59,7 @@ class Ranks(dict):
         super().__init__()
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, definition.splitlines()) if token}
         self.token_bytes = {rank: token for token, rank in self.ranks.items()}
+        self.numbers = {rank: str(rank) for rank in self.token_bytes}
         self.pattern = regex.compile(pattern)
 
     def __missing__(self, piece: str) -> bytes:
@@ -99,6 +101,9 @@ class Ranks(dict):
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self.pattern.findall(text)))
 
+    def decode(self, packed: bytes) -> bytes:
+        return b"".join(map(self.token_bytes.__getitem__, memoryview(packed).cast("I")))
+
     def borders(self, text: str, first: int, last: int) -> list[int]:
         """Ends of pieces from ``first`` to ``last``, as found from the start of ``text``."""
         out = [0] if first == 0 else []
@@ -139,34 +144,29 @@ def decode(token_ids: Column, ranks, pattern: str = PIECES) -> Column:
 
     @F.arrow_udf("binary")
     def decode_ids(rows: pa.Array) -> pa.Array:
-        token = _ranks(ranks.value, pattern).token_bytes.__getitem__
-        return pa.array([None if r.as_py() is None else b"".join(map(token, memoryview(r.as_py()).cast("I"))) for r in rows], pa.binary())
+        to_bytes = _ranks(ranks.value, pattern).decode
+        return pa.array([None if r.as_py() is None else to_bytes(r.as_py()) for r in rows], pa.binary())
 
     return decode_ids(token_ids)
 
 
-class _Numbers(dict):
-    """Decimal numbers by value, written on first use."""
-
-    def __missing__(self, number: int) -> str:
-        self[number] = str(number)
-        return self[number]
-
+def digests(token_ids: Column, ranks, pattern: str = PIECES) -> Column:
+    """Number of tokens, and SHA-256 of their ids as decimal numbers with commas between them and of the bytes they stand for.
 
-@lru_cache(maxsize=1)
-def _numbers() -> _Numbers:
-    return _Numbers()
-
-
-def listed(token_ids: Column) -> Column:
-    """Packed token ids as decimal numbers with commas between them."""
+    One function for all three, so that Spark encodes a text once and hands the ids on within the Python worker. Rows are
+    hashed one at a time where they are decoded, and long texts are never held in several forms at once.
+    """
 
-    @F.arrow_udf("string")
-    def list_ids(rows: pa.Array) -> pa.Array:
-        number = _numbers().__getitem__
-        return pa.array([None if r.as_py() is None else ",".join(map(number, memoryview(r.as_py()).cast("I"))) for r in rows], pa.string())
+    @F.arrow_udf("struct<n:bigint, ids:string, decoded:string>")
+    def digest(rows: pa.Array) -> pa.Array:
+        own, out = _ranks(ranks.value, pattern), []
+        for row in rows:
+            packed = row.as_py()
+            listed = ",".join(map(own.numbers.__getitem__, memoryview(packed).cast("I")))
+            out.append((len(packed) // 4, hashlib.sha256(listed.encode()).hexdigest(), hashlib.sha256(own.decode(packed)).hexdigest()))
+        return pa.array(out, pa.struct({"n": pa.int64(), "ids": pa.string(), "decoded": pa.string()}))
 
-    return list_ids(token_ids)
+    return digest(token_ids)
 
 
 def _chunks(texts: DataFrame, chunk: int, overlap: int) -> DataFrame:
@@ -232,14 +232,13 @@ def add_token_ids(docs: DataFrame, ranks, id_col: str = "doc_id", text_col: str
     copies. ``id_col`` only spreads such copies and may repeat or be null.
     """
     text = F.col(text_col)
-    kept = F.struct(*[F.col(c) for c in docs.columns if c != ids_col]).alias("row")
+    kept = [F.col(c) for c in docs.columns if c != ids_col]
     is_long = F.coalesce(F.length(text) > chunk, F.lit(False))
-    short = docs.where(~is_long).select(kept, _encode(text, ranks, pattern).alias("ids"))
+    short = docs.where(~is_long).select(*kept, _encode(text, ranks, pattern).alias(ids_col))
     key = F.concat_ws("-", F.sha2(text, 256), F.pmod(F.hash(id_col), F.lit(SPREAD)))
     long = docs.where(is_long)
     encoded = _encode_long(long.select(key.alias("key"), text.alias("text")).dropDuplicates(["key"]), ranks, pattern, chunk, overlap)
-    rows = short.union(long.select(kept, key.alias("key")).join(encoded, "key").select("row", "ids"))
-    return rows.select("row.*", F.col("ids").alias(ids_col))
+    return short.union(long.select(F.struct(*kept).alias("row"), key.alias("key")).join(encoded, "key").select("row.*", "ids"))
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,6 +249,5 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """
     ranks = load_ranks(spark)
     docs = add_token_ids(read_table(spark, folder, "documents").select("doc_id", "text"), ranks)
-    return docs.select("doc_id", F.expr("octet_length(token_ids) div 4").cast("long").alias("n_tokens"),
-                       F.sha2(listed(F.col("token_ids")), 256).alias("ids_sha256"),
-                       F.sha2(decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
+    return docs.select("doc_id", digests(F.col("token_ids"), ranks).alias("d")) \
+        .select("doc_id", F.col("d.n").alias("n_tokens"), F.col("d.ids").alias("ids_sha256"), F.col("d.decoded").alias("decoded_sha256"))
