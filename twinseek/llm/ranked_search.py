@@ -99,9 +99,15 @@ class Shard:
         self.lists: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
 
     def blocks(self, term: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The documents of a term block by block, where each block starts and ends, and the summaries of the blocks."""
+        """The documents of a term block by block, where each block starts and ends, and the summaries of the blocks.
+
+        A list of one block has no summary, which would take longer to make than to look at the documents.
+        """
         if term not in self.lists:
             rows = np.flatnonzero(self.values[:, term])
+            if len(rows) <= BLOCK:
+                self.lists[term] = rows, np.array([0, len(rows)]), np.broadcast_to(np.inf, (1, self.values.shape[1]))
+                return self.lists[term]
             centres = self.place[rows[::BLOCK]]
             group = (self.place[rows] @ centres.T).argmax(1)
             order = np.argsort(group, kind="stable")
