@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import itertools
+import random
+
+from pyspark.sql import functions as F
 
 from twinseek.operators import blocking as bl
 from twinseek.plans import persons as P
@@ -90,8 +93,6 @@ def test_rule_selection_rules(spark):
 
 
 def test_random_tables_against_brute_force(spark):
-    import random
-
     random.seed(17)
     rules_keys = [("a",), ("b", "c"), ("c",)]
     rules = [bl.Rule(f"r{i}", keys) for i, keys in enumerate(rules_keys)]
@@ -104,3 +105,47 @@ def test_random_tables_against_brute_force(spark):
         assert got == _brute(rows, rules_keys)
         flipped = {(r["id_l"], r["id_r"]) for r in bl.pairs(df, rules[::-1], id_col="id", max_block=5).collect()}
         assert flipped == set(got)
+
+
+RULES = [bl.Rule("email", ("email",)), bl.Rule("zip_phone", ("zip", "phone"))]
+
+
+def test_links_between_two_tables_with_a_hot_key_on_both_sides(spark):
+    rows = _made_up()
+    df = spark.createDataFrame(rows, "id string, email string, zip string, phone string")
+    left, right = df.where("id < 'r050'").withColumnRenamed("id", "a"), df.where("id >= 'r050'").withColumnRenamed("id", "b")
+    want = {pair: rule for pair, rule in _brute(rows, [r.keys for r in RULES]).items() if pair[0] < "r050" <= pair[1]}
+    got = bl.link_pairs(left, right, RULES, "a", "b", [], max_block=6).collect()
+    assert len(got) == len(want) and {(r["a"], r["b"]): r["match_key"] for r in got} == want
+
+
+def test_new_records_find_their_pairs_in_a_stored_index(spark, capsys):
+    rows = _made_up()
+    df = spark.createDataFrame(rows, "id string, email string, zip string, phone string")
+    # The first two parts are stored one after the other; a hot key stands in all three.
+    first, second, new = (df.where(F.pmod(F.crc32("id"), F.lit(3)) == k) for k in range(3))
+    bl.write_index(first, RULES, "id", [], "made_up_index", max_block=6)
+    bl.write_index(second, RULES, "id", [], "made_up_index", max_block=6)
+    fresh = {r["id"] for r in new.collect()}
+    want = {pair: rule for pair, rule in _brute(rows, [r.keys for r in RULES]).items() if len(fresh & set(pair)) == 1}
+    for max_block in (6, 1000):  # a hot key among the new records, or none
+        got = bl.index_pairs(new, "made_up_index", RULES, "id", [], max_block=max_block).collect()
+        assert len(got) == len(want) and {(r["id_l"], r["id_r"]): r["match_key"] for r in got} == want
+    # Tables too large to broadcast are joined without a shuffle of the index.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    bl.index_pairs(new, "made_up_index", RULES, "id", []).explain()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Bucketed: true" in capsys.readouterr().out
+    spark.sql("DROP TABLE made_up_index")
+
+
+def test_pairs_of_ids_with_several_values_are_counted_once(spark):
+    draw = random.Random(5)
+    # Made-up listings: ids with up to five categories and one category that most share; the last ids have many.
+    rows = [(i, draw.choice(["hot", "hot", "a", "b", "c", "d", None])) for i in range(200) for _ in range(draw.randint(1, 5))]
+    rows += [(i, f"c{k}") for i in (300, 301, 302) for k in range(12)] + [(303, "c1"), (303, "c2"), (300, "hot")]
+    want = len(_brute([{"id": i, "category": c} for i, c in rows], [("category",)]))
+    df = spark.createDataFrame(rows, "id long, category string")
+    for max_keys in (8, 2):
+        counted = bl.group_pair_counts(df, [bl.Rule("category", ("category",))], "id", max_keys)
+        assert counted.first()["comparisons"] == want

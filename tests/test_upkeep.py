@@ -6,6 +6,8 @@ from collections import Counter
 from datetime import date, datetime
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from twinseek.functions.similarity import jaro_winkler
 from twinseek.operators import model as md
 from twinseek.plans import persons, upkeep
@@ -55,6 +57,19 @@ def test_new_records_join_and_merge_published_clusters(spark):
                    ("f", "f", None), ("g", "f", None), ("h", "singleton_h", None)}
 
 
+def test_incremental_run_equals_scoring_all_pairs(spark, small):
+    records, published = persons.person_columns(spark, small), upkeep._published(spark, small)
+    links = persons.scored_pairs(spark, small).where(F.col("match_probability") >= md.threshold_for(records.count()))
+    want = sorted(map(str, upkeep.extend_clusters(records, links, published).collect()))
+    assert sorted(map(str, upkeep.incremental_dedupe_persons(spark, small).collect())) == want
+    # With an index kept between runs, the second run only reads it.
+    for _ in range(2):
+        assert sorted(map(str, upkeep.incremental_dedupe_persons(spark, small, "kept_index").collect())) == want
+    assert spark.table("kept_index").groupBy("_rule", "_id").count().where("count > 1").isEmpty()
+    assert [t.name for t in spark.catalog.listTables() if "index" in t.name] == ["kept_index"]
+    spark.sql("DROP TABLE kept_index")
+
+
 def test_precision_and_recall_equal_pair_sets(spark, small):
     got = {r["threshold"]: r for r in upkeep.persons_pair_precision(spark, small).collect()}
     scored = persons.score_pairs(spark, small).collect()

@@ -100,6 +100,16 @@ def salted_self_join(rows: DataFrame, keys: list[str], payload: list[str], max_b
         (F.col("_id_l") != F.col("_id_r")) & ((F.col("_i") < F.col("_j")) | (F.col("_id_l") < F.col("_id_r"))))
 
 
+def _ordered(id_col: str, payload: list[str]) -> list[Column]:
+    """Columns of a joined pair, both sides exchanged where needed so that the smaller id is on the left."""
+    swap = F.col("_id_l") > F.col("_id_r")
+    cols = [F.least("_id_l", "_id_r").alias(f"{id_col}_l"), F.greatest("_id_l", "_id_r").alias(f"{id_col}_r"), F.col("match_key")]
+    for c in payload:
+        cols.append(F.when(swap, F.col(f"{c}_r")).otherwise(F.col(f"{c}_l")).alias(f"{c}_l"))
+        cols.append(F.when(swap, F.col(f"{c}_l")).otherwise(F.col(f"{c}_r")).alias(f"{c}_r"))
+    return cols
+
+
 def pairs(records: DataFrame, rules: list[Rule], id_col: str = "unique_id", payload: list[str] | None = None,
           max_block: int = MAX_BLOCK) -> DataFrame:
     """Each unordered pair of distinct records agreeing on any rule, once.
@@ -111,15 +121,8 @@ def pairs(records: DataFrame, rules: list[Rule], id_col: str = "unique_id", payl
     """
     payload = list(dict.fromkeys((payload or []) + [k for r in rules for k in r.keys if k != id_col]))
     rows = rule_rows(records, rules, id_col, payload)
-    joined = salted_self_join(rows, key_columns(rules), payload, max_block)
-    swap = F.col("_id_l") > F.col("_id_r")
-    cols = [F.when(swap, F.col("_id_r")).otherwise(F.col("_id_l")).alias(f"{id_col}_l"),
-            F.when(swap, F.col("_id_l")).otherwise(F.col("_id_r")).alias(f"{id_col}_r"),
-            F.col("_rule").alias("match_key")]
-    for c in payload:
-        cols.append(F.when(swap, F.col(f"{c}_r")).otherwise(F.col(f"{c}_l")).alias(f"{c}_l"))
-        cols.append(F.when(swap, F.col(f"{c}_l")).otherwise(F.col(f"{c}_r")).alias(f"{c}_r"))
-    out = joined.select(*cols)
+    joined = salted_self_join(rows, key_columns(rules), payload, max_block).withColumnRenamed("_rule", "match_key")
+    out = joined.select(*_ordered(id_col, payload))
     for idx, r in enumerate(rules[:-1]):
         out = out.where((F.col("match_key") <= idx) | ~agree(r))
     return out
@@ -139,51 +142,123 @@ def group_pairs(rows: DataFrame, rules: list[Rule], id_col: str, max_block: int
             .groupBy(f"{id_col}_l", f"{id_col}_r").agg(F.min("_rule").cast("int").alias("match_key")))
 
 
-def group_pair_counts(rows: DataFrame, rules: list[Rule], id_col: str) -> DataFrame:
-    """Distinct id pairs per rule when an id may span several rows, counted without building most pairs.
+# Most key values of one id under a rule whose subsets are counted; ids with more are paired.
+MAX_KEYS = 8
+
 
-    Σ n(n-1)/2 over blocks of distinct (rule, keys, id) counts a pair once per
-    block it shares. Only ids with several key values under a rule can share
-    more than one block, so just the pairs touching such ids are built, to
-    subtract the repeats.
+def group_pair_counts(rows: DataFrame, rules: list[Rule], id_col: str, max_keys: int = MAX_KEYS) -> DataFrame:
+    """Distinct id pairs per rule when an id may span several rows, counted without building pairs.
+
+    An id has a set of key values under each rule. Two ids that share c > 0 of
+    them have 2^c - 1 non-empty sets of values in common, and odd sets outnumber
+    even ones by exactly one. So the signed pair counts over all such sets add
+    up to one for each pair, however many values it shares. Ids with more than
+    ``max_keys`` values would have too many sets: just their pairs are built.
     """
     keys = key_columns(rules)
     rr = rule_rows(rows, rules, id_col, []).distinct()
-    base = (rr.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("_rule").agg(F.sum(F.col("n") * (F.col("n") - 1) / 2).cast("long").alias("base")))
-    multi = rr.groupBy("_rule", "_id").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1).select("_rule", "_id")
-    a = rr.join(multi, ["_rule", "_id"]).select(*keys, F.col("_id").alias("a"))
-    b = rr.select(*keys, F.col("_id").alias("b"))
-    b_multi = multi.select("_rule", F.col("_id").alias("b"), F.lit(True).alias("b_is_multi"))
-    touching = (a.join(b, keys).where(F.col("a") != F.col("b")).join(b_multi, ["_rule", "b"], "left")
-                .where(F.col("b_is_multi").isNull() | (F.col("a") < F.col("b"))))
-    repeats = (touching.groupBy("_rule", "a", "b").agg(F.count(F.lit(1)).alias("shared"))
-               .groupBy("_rule").agg(F.sum(F.col("shared") - 1).cast("long").alias("repeats")))
+    wide = rr.groupBy("_rule", "_id").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > max_keys).select("_rule", "_id")
+    narrow = rr.join(wide, ["_rule", "_id"], "left_anti").groupBy("_rule", "_id") \
+        .agg(F.array_sort(F.collect_list(F.struct(*keys[1:]))).alias("values"))
+    subsets = F.transform(F.sequence(F.lit(1), F.expr("(1 << size(values)) - 1")), lambda mask: F.filter(
+        "values", lambda _, i: F.call_function("getbit", mask, i) == 1))
+    sizes = narrow.select("_rule", F.explode(subsets).alias("shared")).groupBy("_rule", "shared").agg(F.count(F.lit(1)).alias("n"))
+    counted = sizes.groupBy("_rule").agg(F.expr("sum(if(size(shared) % 2 = 1, 1, -1) * (n * (n - 1) div 2))").alias("comparisons"))
+    # Two wide ids meet from both sides and count from the smaller one only.
+    a = rr.join(wide, ["_rule", "_id"]).withColumnRenamed("_id", "a")
+    b = rr.join(wide.withColumn("both", F.lit(True)), ["_rule", "_id"], "left").withColumnRenamed("_id", "b")
+    built = a.join(b, keys).where((F.col("a") != F.col("b")) & (F.col("both").isNull() | (F.col("a") < F.col("b")))) \
+        .select("_rule", "a", "b").distinct().groupBy("_rule").agg(F.count(F.lit(1)).alias("comparisons"))
+    total = counted.union(built).groupBy("_rule").agg(F.sum("comparisons").alias("comparisons"))
     names = rows.sparkSession.createDataFrame([(i, r.name) for i, r in enumerate(rules)], "_rule int, rule string")
-    return (names.join(base, "_rule", "left").join(repeats, "_rule", "left")
-            .select("rule", (F.coalesce("base", F.lit(0)) - F.coalesce("repeats", F.lit(0))).cast("long")
-                    .alias("comparisons")))
+    return names.join(total, "_rule", "left").select("rule", F.coalesce("comparisons", F.lit(0)).cast("long").alias("comparisons"))
+
+
+def _side(rows: DataFrame, side: str, payload: list[str]) -> DataFrame:
+    """Rule rows with the id and payload named for one side of a pair."""
+    return rows.withColumnsRenamed({c: f"{c}_{side}" for c in ["_id", *payload]})
+
+
+def _grid_join(left: DataFrame, right: DataFrame, keys: list[str], max_block: int) -> DataFrame:
+    """Join of two sides' rule rows, with blocks that are large on either side cut into a grid of bucket pairs."""
+    sizes = [side.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / max_block).cast("int").alias(name)) for side, name in ((left, "_rows"), (right, "_columns"))]
+    hot = sizes[0].join(sizes[1], keys).where("_rows > 1 OR _columns > 1")
+
+    def dealt(side: DataFrame, id_col: str, own: str, other: str, at: str, over: str) -> DataFrame:
+        return side.join(hot, keys, "left").withColumn(at, F.pmod(F.xxhash64(id_col), F.coalesce(own, F.lit(1)))) \
+            .withColumn(over, F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(other, F.lit(1)) - 1))).drop("_rows", "_columns")
+
+    return dealt(left, "_id_l", "_rows", "_columns", "_i", "_j").join(
+        dealt(right, "_id_r", "_columns", "_rows", "_j", "_i"), [*keys, "_i", "_j"]).drop("_i", "_j")
+
+
+def _first_rule_only(joined: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Pairs joined on rule rows, each kept under the first rule it agrees on, which ``match_key`` names."""
+    out = joined.withColumnRenamed("_rule", "match_key").drop(*key_columns(rules)[1:])
+    for idx, r in enumerate(rules[:-1]):
+        out = out.where((F.col("match_key") <= idx) | ~agree(r))
+    return out
+
+
+def _with_keys(payload: list[str], rules: list[Rule]) -> list[str]:
+    return list(dict.fromkeys(payload + [k for r in rules for k in r.keys]))
 
 
 def link_pairs(left: DataFrame, right: DataFrame, rules: list[Rule], left_id: str, right_id: str,
-               payload: list[str]) -> DataFrame:
+               payload: list[str], max_block: int = MAX_BLOCK) -> DataFrame:
     """Pairs (left record, right record) agreeing on any rule, once, tagged with the first rule.
 
     Both inputs carry the same key and payload columns; output columns are
     ``left_id``, ``right_id``, ``match_key`` and payload as ``<c>_l`` / ``<c>_r``.
-    Adaptive execution picks broadcast or sort-merge per run and splits
-    skewed key partitions.
+    A key that many records of either side share (a placeholder phone number)
+    is spread over many tasks.
     """
-    payload = list(dict.fromkeys(payload + [k for r in rules for k in r.keys]))
-    keys = key_columns(rules)
-    lrows = rule_rows(left, rules, left_id, payload)
-    rrows = rule_rows(right, rules, right_id, payload)
-    lsel = lrows.select(*keys, F.col("_id").alias(left_id), *[F.col(c).alias(f"{c}_l") for c in payload])
-    rsel = rrows.select(*keys, F.col("_id").alias(right_id), *[F.col(c).alias(f"{c}_r") for c in payload])
-    out = lsel.join(rsel, keys).withColumnRenamed("_rule", "match_key")
-    for idx, r in enumerate(rules[:-1]):
-        out = out.where((F.col("match_key") <= idx) | ~agree(r))
-    return out.drop(*keys[1:])
+    payload = _with_keys(payload, rules)
+    joined = _grid_join(_side(rule_rows(left, rules, left_id, payload), "l", payload),
+                        _side(rule_rows(right, rules, right_id, payload), "r", payload), key_columns(rules), max_block)
+    return _first_rule_only(joined, rules).withColumnsRenamed({"_id_l": left_id, "_id_r": right_id})
+
+
+def write_index(records: DataFrame, rules: list[Rule], id_col: str, payload: list[str], table: str,
+                max_block: int = MAX_BLOCK) -> None:
+    """Add records to a stored blocking index, the managed table ``table``, made when it doesn't exist.
+
+    The index holds a row for every rule a record takes part in, in buckets by
+    rule, keys and part, so that later records find their blocks without a
+    shuffle of the index. There are as many buckets as the session has shuffle
+    partitions when the table is made. A large block has several parts.
+    """
+    keys, payload = key_columns(rules), _with_keys(payload, rules)
+    rows = rule_rows(records, rules, id_col, payload)
+    hot = rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / max_block).alias("_parts")).where("_parts > 1")
+    rows = rows.join(hot, keys, "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)).cast("long")) \
+        .withColumn("_part", F.pmod(F.xxhash64("_id"), F.col("_parts")))
+    spark = records.sparkSession
+    if spark.catalog.tableExists(table):
+        rows.select(spark.table(table).columns).write.insertInto(table)
+    else:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows.repartition(buckets, *keys, "_part").write.format("parquet").bucketBy(buckets, *keys, "_part").saveAsTable(table)
+
+
+def index_pairs(new: DataFrame, table: str, rules: list[Rule], id_col: str, payload: list[str], max_block: int = MAX_BLOCK) -> DataFrame:
+    """Pairs of a new record and an indexed one agreeing on any rule, in the form of ``pairs``.
+
+    Only the new records are shuffled, to the buckets of the index. Keys that
+    more than ``max_block`` new records share are few; their blocks are taken
+    out of the index and compared in a grid of bucket pairs. Expects new
+    records that the index doesn't hold.
+    """
+    keys, payload = key_columns(rules), _with_keys(payload, rules)
+    index, rows = new.sparkSession.table(table), rule_rows(new, rules, id_col, payload)
+    crowded = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_block).select(*keys)
+    parts = index.where("_parts > 1").groupBy(*keys).agg(F.max("_parts").alias("_parts"))
+    few = rows.join(crowded, keys, "left_anti").join(parts, keys, "left") \
+        .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_parts", F.lit(1)) - 1))).drop("_parts")
+    stored = _side(index.drop("_parts"), "r", payload)
+    joined = _side(few, "l", payload).join(stored, [*keys, "_part"]).drop("_part").unionByName(
+        _grid_join(_side(rows.join(crowded, keys, "left_semi"), "l", payload), stored.drop("_part").join(crowded, keys, "left_semi"), keys, max_block))
+    return _first_rule_only(joined, rules).select(*_ordered(id_col, payload))
 
 
 def key_shares(records: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -250,4 +325,4 @@ def block_skew(records: DataFrame, rules: list[Rule], top: int = 20, id_col: str
     w = Window.partitionBy("rule").orderBy(F.col("records").desc(), F.col("block_key"))
     ranked = keyed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     return ranked.select("rule", F.col("rank").cast("int"), "block_key", F.col("records").cast("long"),
-                         (F.col("records") * (F.col("records") - 1) / 2).cast("long").alias("comparisons"))
+                         F.expr("records * (records - 1) div 2").alias("comparisons"))

@@ -90,7 +90,7 @@ def pairs_in_groups(df: DataFrame, group_cols: list[str]) -> DataFrame:
     for c in group_cols:
         filled = filled.where(F.col(c).isNotNull())
     sizes = filled.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    return sizes.agg(F.coalesce(F.sum(F.col("_n") * (F.col("_n") - 1) / 2), F.lit(0)).cast("long").alias("pairs"))
+    return sizes.agg(F.expr("coalesce(sum(_n * (_n - 1) div 2), 0L)").alias("pairs"))
 
 
 def size_profile(report_df: DataFrame) -> DataFrame:

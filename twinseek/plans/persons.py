@@ -259,11 +259,16 @@ def prior_lambda(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- clusters
 
+def linked_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs at or above the size-dependent threshold: (unique_id_l, unique_id_r, match_probability)."""
+    n = person_columns(spark, folder).count()
+    return scored_pairs(spark, folder).where(F.col("match_probability") >= md.threshold_for(n)) \
+        .select("unique_id_l", "unique_id_r", "match_probability")
+
+
 def cluster_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected components of pairs at or above the size-dependent threshold."""
-    n = persons(spark, folder).count()
-    edges = scored_pairs(spark, folder).where(F.col("match_probability") >= md.threshold_for(n))
-    comps = cl.connected_components(edges, "unique_id_l", "unique_id_r")
+    comps = cl.connected_components(linked_pairs(spark, folder), "unique_id_l", "unique_id_r")
     return comps.select(F.col("node").alias("unique_id"), F.col("component").alias("cluster_id"))
 
 

@@ -7,6 +7,8 @@ and measure clusters and blocking rules against what is already known.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from twinseek.operators import compare as cmp
 from twinseek.operators import enhance as en
 from twinseek.operators import intake as ik
 from twinseek.operators import model as md
+from twinseek.operators.bridges import find_bridges
 from twinseek.plans import persons as pj
 from twinseek.plans.intake import check_intake_batch
 from twinseek.session import output_dir
@@ -117,11 +120,37 @@ def extend_clusters(records: DataFrame, links: DataFrame, published: DataFrame)
                 F.when(~F.col("new"), F.expr("substring(node, 2)")).alias("previous_cluster_id"))
 
 
-def incremental_dedupe_persons(spark: SparkSession, folder: str) -> DataFrame:
-    """Clusters of all records after linking the newly arrived ones, written as the new cluster map."""
+def new_record_links(spark: SparkSession, folder: str, index: str, new: DataFrame, records: int) -> DataFrame:
+    """Links (unique_id_l, unique_id_r) of the ``new`` keyed records with each other and with the records of a blocking index."""
+    model = pj.stored_model(spark, folder)
+    pairs = bl.pairs(new, pj.FIXED_RULES, payload=en.MATCH_KEYS).unionByName(bl.index_pairs(new, index, pj.FIXED_RULES, "unique_id", en.MATCH_KEYS))
+    scored = md.score(cmp.add_gammas(pairs, [cmp.COMPARISONS_BY_COLUMN[c] for c in model.comparisons]), model)
+    return scored.where(F.col("match_probability") >= md.threshold_for(records)).select("unique_id_l", "unique_id_r")
+
+
+def incremental_dedupe_persons(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
+    """Clusters of all records after linking the newly arrived ones, written as the new cluster map.
+
+    New are the records without a published cluster. They meet the known ones
+    through a blocking index, so the pairs built and scored grow with the new
+    records only. ``index`` names the managed table that keeps the index from
+    one run to the next; each run first adds the records published since the
+    last one. Without a name the index serves this run alone.
+    """
+    published = _published(spark, folder)
+    keyed = pj.keyed_persons(spark, folder)
+    # Written once: the new records are few, and several joins read them.
+    new = sinks.write_parquet(keyed.join(published, "unique_id", "left_anti"), output_dir(spark, "new_records"))
+    table, known = index or f"blocking_index_{uuid.uuid4().hex}", keyed.join(published, "unique_id", "left_semi")
+    if spark.catalog.tableExists(table):
+        known = known.join(spark.table(table).select(F.col("_id").alias("unique_id")), "unique_id", "left_anti")
+    bl.write_index(known, pj.FIXED_RULES, "unique_id", en.MATCH_KEYS, table)
     records = pj.person_columns(spark, folder)
-    links = pj.scored_pairs(spark, folder).where(F.col("match_probability") >= md.threshold_for(records.count()))
-    return sinks.write_parquet(extend_clusters(records, links, _published(spark, folder)), output_dir(spark, "extended_clusters"))
+    links = new_record_links(spark, folder, table, new, records.count())
+    clusters = sinks.write_parquet(extend_clusters(records, links, published), output_dir(spark, "extended_clusters"))
+    if index is None:
+        spark.sql(f"DROP TABLE {table}")
+    return clusters
 
 
 # ---------------------------------------------------------------- measuring clusters and rules
@@ -171,6 +200,14 @@ def rule_recall_by_cluster_size(spark: SparkSession, folder: str) -> DataFrame:
                 (F.coalesce("found_pairs", F.lit(0)) / F.col("cluster_pairs")).alias("share"))
 
 
+def cluster_bridges(spark: SparkSession, folder: str) -> DataFrame:
+    """Links that alone hold two groups of at least two records together, the usual sign of two persons merged by mistake."""
+    links = sinks.write_parquet(pj.linked_pairs(spark, folder), output_dir(spark, "cluster_links"))
+    return find_bridges(links, "unique_id_l", "unique_id_r", least=2) \
+        .join(links, ["unique_id_l", "unique_id_r"]).select("unique_id_l", "unique_id_r", F.col("component").alias("cluster_id"), "match_probability",
+                                                            F.col("nodes_l").alias("records_l"), F.col("nodes_r").alias("records_r"))
+
+
 # ---------------------------------------------------------------- further comparisons and the review sheet
 
 def _whole_text_levels(left: Column, right: Column) -> Column:
