@@ -179,8 +179,11 @@ def _side(rows: DataFrame, side: str, payload: list[str]) -> DataFrame:
     return rows.withColumnsRenamed({c: f"{c}_{side}" for c in ["_id", *payload]})
 
 
-def _grid_join(left: DataFrame, right: DataFrame, keys: list[str], max_block: int) -> DataFrame:
-    """Join of two sides' rule rows, with blocks that are large on either side cut into a grid of bucket pairs."""
+def grid_join(left: DataFrame, right: DataFrame, keys: list[str], max_block: int) -> DataFrame:
+    """Inner join on ``keys``, with blocks that are large on either side cut into a grid of bucket pairs.
+
+    ``left`` has its row ids in ``_id_l``, ``right`` in ``_id_r``.
+    """
     sizes = [side.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / max_block).cast("int").alias(name)) for side, name in ((left, "_rows"), (right, "_columns"))]
     hot = sizes[0].join(sizes[1], keys).where("_rows > 1 OR _columns > 1")
 
@@ -214,7 +217,7 @@ def link_pairs(left: DataFrame, right: DataFrame, rules: list[Rule], left_id: st
     is spread over many tasks.
     """
     payload = _with_keys(payload, rules)
-    joined = _grid_join(_side(rule_rows(left, rules, left_id, payload), "l", payload),
+    joined = grid_join(_side(rule_rows(left, rules, left_id, payload), "l", payload),
                         _side(rule_rows(right, rules, right_id, payload), "r", payload), key_columns(rules), max_block)
     return _first_rule_only(joined, rules).withColumnsRenamed({"_id_l": left_id, "_id_r": right_id})
 
@@ -257,7 +260,7 @@ def index_pairs(new: DataFrame, table: str, rules: list[Rule], id_col: str, payl
         .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_parts", F.lit(1)) - 1))).drop("_parts")
     stored = _side(index.drop("_parts"), "r", payload)
     joined = _side(few, "l", payload).join(stored, [*keys, "_part"]).drop("_part").unionByName(
-        _grid_join(_side(rows.join(crowded, keys, "left_semi"), "l", payload), stored.drop("_part").join(crowded, keys, "left_semi"), keys, max_block))
+        grid_join(_side(rows.join(crowded, keys, "left_semi"), "l", payload), stored.drop("_part").join(crowded, keys, "left_semi"), keys, max_block))
     return _first_rule_only(joined, rules).select(*_ordered(id_col, payload))
 
 
