@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import random
+import re
+import unicodedata
 from collections import Counter
 from datetime import date, datetime
 from itertools import combinations
@@ -144,3 +148,77 @@ def test_text_is_read_as_every_type(spark):
     }
     got = upkeep.read_as_types(spark.createDataFrame([(v,) for v in values], "value string")).collect()
     assert {r["value"]: tuple(r)[1:] for r in got} == values
+
+
+def test_errors_are_the_pairs_on_which_clusters_and_audit_disagree(spark, small):
+    scores = {(r["unique_id_l"], r["unique_id_r"]): r["match_probability"] for r in persons.score_pairs(spark, small).collect()}
+    cluster = {r["unique_id"]: r["cluster_id"] for r in persons.cluster_report(spark, small).collect()}
+    person = {r["unique_id"]: r["person_no"] for r in read_table(spark, small, "person_audit").collect() if r["unique_id"] in cluster}
+    threshold, want = md.threshold_for(len(cluster)), {}
+    for pair in combinations(sorted(x for x in person if person[x] is not None), 2):
+        one_person, one_cluster = person[pair[0]] == person[pair[1]], cluster[pair[0]] == cluster[pair[1]]
+        if one_person and not one_cluster:
+            want[pair] = "missed_low_score" if pair in scores else "missed_not_compared"
+        elif one_cluster and not one_person:
+            want[pair] = "wrong_link" if scores.get(pair, 0) >= threshold else "wrong_chain"
+    got = upkeep.linkage_errors(spark, small).collect()
+    assert len(got) == len(want) > 0 and {(r["unique_id_l"], r["unique_id_r"]): r["error"] for r in got} == want
+    assert all(r["match_probability"] == scores.get((r["unique_id_l"], r["unique_id_r"])) for r in got)
+
+
+def test_each_kind_of_linkage_error(spark):
+    records = spark.createDataFrame([("a", "k", 1), ("b", "k", 2), ("c", "k", 1), ("d", "l", 1), ("e", "m", 2)], "unique_id string, cluster_id string, person_no long")
+    scored = spark.createDataFrame([("a", "b", 0.99), ("b", "c", 0.5), ("a", "d", 0.2)], "unique_id_l string, unique_id_r string, match_probability double")
+    got = {(r["unique_id_l"], r["unique_id_r"]): r["error"] for r in upkeep.disagreements(records, scored, 0.9).collect()}
+    assert got == {("a", "b"): "wrong_link", ("b", "c"): "wrong_chain", ("a", "d"): "missed_low_score", ("c", "d"): "missed_not_compared",
+                   ("b", "e"): "missed_not_compared"}
+
+
+def test_ids_are_kept_in_the_order_of_shared_records(spark):
+    draw = random.Random(9)
+    shares = {(f"o{draw.randint(0, 25)}", f"n{draw.randint(0, 25)}"): draw.randint(1, 4) for _ in range(120)}
+    olds, news, want = set(), set(), set()
+    for (old, new), _ in sorted(shares.items(), key=lambda item: (-item[1], item[0])):
+        if old not in olds and new not in news:
+            olds.add(old)
+            news.add(new)
+            want.add((old, new))
+    table = spark.createDataFrame([(*pair, n) for pair, n in shares.items()], "old string, new string, records long")
+    assert {tuple(r) for r in upkeep.keep_ids(table).collect()} == want
+    assert upkeep.keep_ids(table.where("false")).count() == 0
+
+
+def test_stable_ids_group_the_records_as_the_full_run_does(spark, small):
+    cluster = {r["unique_id"]: r["cluster_id"] for r in persons.cluster_report(spark, small).collect()}
+    published = {r["unique_id"]: r["cluster_id"] for r in read_table(spark, small, "cluster_map").collect()}
+    rows = upkeep.stable_cluster_ids(spark, small).collect()
+    assert len(rows) == len(cluster) == len({r["unique_id"] for r in rows})
+    assert len({(r["cluster_id"], cluster[r["unique_id"]]) for r in rows}) == len({r["cluster_id"] for r in rows}) == len(set(cluster.values()))
+    assert all(r["cluster_id"] == r["kept_id"] or r["kept_id"] is None and r["cluster_id"] not in published.values() for r in rows)
+
+
+def test_word_weighted_levels_equal_a_plain_computation(spark, small):
+    def words(text):
+        plain = "".join(c for c in unicodedata.normalize("NFD", text or "") if not unicodedata.combining(c)).lower()
+        return set(re.findall(r"[^\W_]+", plain))
+
+    rows = {r["unique_id"]: r for r in read_table(spark, small, "persons").collect()}
+    names = {k: words(r["full_name"]) or words(f"{r['first_name'] or ''} {r['last_name'] or ''}") for k, r in rows.items()}
+    sides = {"name": names, "notes": {k: words(r["notes"]) for k, r in rows.items()}}
+    got = upkeep.word_weighted_levels(spark, small).collect()
+    assert len(got) == persons.candidate_pairs(spark, small).count()
+    for column, sets in sides.items():
+        holding, filled = Counter(w for s in sets.values() for w in s), sum(bool(s) for s in sets.values())
+
+        def toward(a, b):
+            rarity = {w: math.log(1 + filled / holding[w]) for w in a}
+            return sum(r * max(jaro_winkler(w, other) for other in b) for w, r in rarity.items()) / sum(rarity.values())
+
+        for r in got:
+            a, b = sets[r["unique_id_l"]], sets[r["unique_id_r"]]
+            if not a or not b:
+                assert r[f"{column}_similarity"] is None and r[f"gamma_{column}_words"] == -1
+                continue
+            want = (toward(a, b) + toward(b, a)) / 2
+            assert abs(r[f"{column}_similarity"] - want) < 1e-6
+            assert r[f"gamma_{column}_words"] == (3 if a == b else 2 if want >= 0.95 else 1 if want >= 0.8 else 0)

@@ -8,6 +8,7 @@ and measure clusters and blocking rules against what is already known.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from twinseek.operators import compare as cmp
 from twinseek.operators import enhance as en
 from twinseek.operators import intake as ik
 from twinseek.operators import model as md
+from twinseek.operators import words as wd
 from twinseek.operators.bridges import find_bridges
 from twinseek.plans import persons as pj
 from twinseek.plans.intake import check_intake_batch
@@ -208,6 +210,72 @@ def cluster_bridges(spark: SparkSession, folder: str) -> DataFrame:
                                                             F.col("nodes_l").alias("records_l"), F.col("nodes_r").alias("records_r"))
 
 
+def disagreements(records: DataFrame, scored: DataFrame, threshold: float) -> DataFrame:
+    """Pairs on which clusters and audit disagree, with the stage at fault.
+
+    ``records`` has unique_id, cluster_id and person_no, all filled, and
+    ``scored`` every compared pair with its match_probability.
+    """
+    rules = [bl.Rule("person", ("person_no",)), bl.Rule("cluster", ("cluster_id",))]
+    one_person, one_cluster = F.col("person_no_l") == F.col("person_no_r"), F.col("cluster_id_l") == F.col("cluster_id_r")
+    pairs = bl.pairs(records, rules).where(one_person != one_cluster).select("unique_id_l", "unique_id_r", one_person.alias("one_person"))
+    compared = F.col("match_probability").isNotNull()
+    error = F.when(F.col("one_person"), F.when(compared, "missed_low_score").otherwise("missed_not_compared")) \
+        .when(compared & (F.col("match_probability") >= threshold), "wrong_link").otherwise("wrong_chain")
+    return pairs.join(scored.select("unique_id_l", "unique_id_r", "match_probability"), ["unique_id_l", "unique_id_r"], "left") \
+        .select("unique_id_l", "unique_id_r", error.alias("error"), "match_probability")
+
+
+def linkage_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of audited records that the clusters get wrong, and whether rules, model or chained links are to blame."""
+    records = pj.person_columns(spark, folder)
+    threshold = md.threshold_for(records.count())
+    scored = sinks.write_parquet(pj.score_pairs(spark, folder), output_dir(spark, "scored_pairs"))
+    components = cl.connected_components(scored.where(F.col("match_probability") >= threshold), "unique_id_l", "unique_id_r")
+    audited = records.join(read_table(spark, folder, "person_audit").where("person_no IS NOT NULL").select("unique_id", "person_no"), "unique_id")
+    return disagreements(cl.attach_clusters(audited, components), scored, threshold)
+
+
+def keep_ids(shares: DataFrame) -> DataFrame:
+    """(old, new) pairs that hold when old ids are given to new clusters, most shared records first.
+
+    ``shares`` has old, new and the number of records they have in common; ties
+    go to the smaller old, then the smaller new id. A combination that is the
+    first choice of both its ids holds whatever the others do, so all such
+    combinations are taken at once, and then those among what is left.
+    """
+    spark, first = shares.sparkSession, F.struct(-F.col("records"), F.col("old"), F.col("new"))
+    left, kept = sinks.write_parquet(shares.select("old", "new", "records"), output_dir(spark, "id_choices")), []
+    while not left.isEmpty():
+        choice = {side: left.groupBy(side).agg(F.min_by(other, first).alias("choice")).select(F.col(side), F.col("choice").alias(other))
+                  for side, other in (("old", "new"), ("new", "old"))}
+        kept.append(sinks.write_parquet(choice["old"].join(choice["new"], ["old", "new"]).select("old", "new"), output_dir(spark, "kept_ids")))
+        left = sinks.write_parquet(left.join(kept[-1].select("old"), "old", "left_anti").join(kept[-1].select("new"), "new", "left_anti"),
+                                   output_dir(spark, "id_choices"))
+    return reduce(DataFrame.union, kept, shares.select("old", "new").limit(0))
+
+
+def stable_cluster_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of a full run under the ids that were published for them, written as the new cluster map.
+
+    Clusters that take no published id get a new one, unlike any that an
+    earlier run gave out. A second table lists every
+    published id that is no longer used, with the clusters its records are in.
+    """
+    components = cl.connected_components(pj.linked_pairs(spark, folder), "unique_id_l", "unique_id_r")
+    clustered = cl.attach_clusters(pj.person_columns(spark, folder), components).withColumnRenamed("cluster_id", "new")
+    records = sinks.write_parquet(clustered.join(_published(spark, folder).withColumnRenamed("cluster_id", "old"), "unique_id", "left"),
+                                  output_dir(spark, "reclustered"))
+    shares = records.where("old IS NOT NULL").groupBy("old", "new").agg(F.count(F.lit(1)).alias("records"))
+    kept = sinks.write_parquet(keep_ids(shares).select("new", F.col("old").alias("kept_id")), output_dir(spark, "kept_ids"))
+    fresh = F.concat(F.lit("new_"), F.sha2(F.concat(F.lit(uuid.uuid4().hex), "new"), 256))
+    mapped = sinks.write_parquet(records.join(kept, "new", "left").select("unique_id", F.coalesce("kept_id", fresh).alias("cluster_id"), "kept_id", "old"),
+                                 output_dir(spark, "stable_clusters"))
+    retired = mapped.where("old IS NOT NULL").join(kept.select(F.col("kept_id").alias("old")), "old", "left_anti")
+    sinks.write_parquet(retired.select(F.col("old").alias("retired_id"), "cluster_id").distinct(), output_dir(spark, "retired_cluster_ids"))
+    return mapped.drop("old")
+
+
 # ---------------------------------------------------------------- further comparisons and the review sheet
 
 def _whole_text_levels(left: Column, right: Column) -> Column:
@@ -229,6 +297,22 @@ def sound_and_text_levels(spark: SparkSession, folder: str) -> DataFrame:
                                                          for c, compare in levels.items()])
 
 
+def word_weighted_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Similarity and level of whole names and notes of every candidate pair, by their words in any order, rare words counting more."""
+    names = F.when(F.size(wd.words(F.col("full_name"))) > 0, wd.words(F.col("full_name"))) \
+        .otherwise(wd.words(F.concat_ws(" ", "first_name", "last_name")))
+    records = pj.person_columns(spark, folder, "first_name", "last_name", "full_name", "notes") \
+        .select("unique_id", names.alias("name"), wd.words(F.col("notes")).alias("notes"))
+    weighted = sinks.write_parquet(wd.with_rarity(records, "unique_id", ["name", "notes"]), output_dir(spark, "weighted_words"))
+    pairs = pj.candidate_pairs(spark, folder).select("unique_id_l", "unique_id_r")
+    for side in "lr":
+        pairs = pairs.join(weighted.toDF(f"unique_id_{side}", f"name_{side}", f"notes_{side}"), f"unique_id_{side}")
+    pairs = pairs.withColumns({f"{c}_similarity": wd.word_similarity(F.col(f"{c}_l"), F.col(f"{c}_r")) for c in ("name", "notes")})
+    level = {c: wd.word_levels(F.col(f"{c}_l"), F.col(f"{c}_r"), F.col(f"{c}_similarity")) for c in ("name", "notes")}
+    return pairs.select("unique_id_l", "unique_id_r", "name_similarity", level["name"].alias("gamma_name_words"),
+                        "notes_similarity", level["notes"].alias("gamma_notes_words"))
+
+
 def review_sheet_export(spark: SparkSession, folder: str) -> DataFrame:
     """Uncertain pairs with both records side by side, as one CSV sheet for clerks; returned as read back."""
     records = persons(spark, folder)
