@@ -222,3 +222,16 @@ def test_word_weighted_levels_equal_a_plain_computation(spark, small):
             want = (toward(a, b) + toward(b, a)) / 2
             assert abs(r[f"{column}_similarity"] - want) < 1e-6
             assert r[f"gamma_{column}_words"] == (3 if a == b else 2 if want >= 0.95 else 1 if want >= 0.8 else 0)
+
+
+def test_json_records_are_read_field_by_field(spark):
+    schema = spark.createDataFrame([], "id long, share double, name string, seen timestamp_ntz, born date, active boolean, `odd 'name` string").schema
+    # Submissions made up for the test.
+    texts = ['{"id": "12.9", "share": "-0.5", "name": " A ", "seen": "2024-02-29 10:11", "born": "31-12-1999", "active": "TRUE", "odd \'name": "x", "more": "y"}',
+             '{"id": "twelve", "share": "NaN", "name": "", "seen": "never"}', '{"id": 7, "name": null}', "{}", "no object", None]
+    records, unreadable = upkeep.read_json_records(spark.createDataFrame([(t,) for t in texts], "object string"), "object", schema)
+    assert [(f.name, f.dataType) for f in records.schema] == [(f.name, f.dataType) for f in schema]
+    assert [tuple(r) for r in records.collect()] == [
+        (12, -0.5, " A ", datetime(2024, 2, 29, 10, 11), date(1999, 12, 31), True, "x"), (None, None, "", None, None, None, None),
+        (7, *[None] * 6), *[(None,) * 7] * 3]
+    assert {tuple(r) for r in unreadable.collect()} == {("id", "twelve", texts[1]), ("share", "NaN", texts[1]), ("seen", "never", texts[1]), (None, "no object", "no object")}

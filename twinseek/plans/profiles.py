@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinseek.operators import profile as pf
+from twinseek.session import output_dir
 from twinseek.sources.tables import read_table
 
 PROFILED_TABLES = ["persons", "accounts"]
@@ -28,6 +31,26 @@ def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return _both(spark, folder, pf.approx_column_profile)
 
 
+def column_profile_history(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Fill rate and distinct values of every persons column as the table grows month by month.
+
+    Each month's own profile is stored, and the history is made of those.
+    ``store`` names the folder that keeps them from one run to the next: then
+    only rows of the last stored month, of later ones and without a month are
+    read. Without it every month is profiled.
+    """
+    path, rows = store or output_dir(spark, "month_profiles"), read_table(spark, folder, "persons")
+    try:
+        last = spark.read.schema(pf.PROFILE_PARTS).parquet(path).agg(F.max("part")).first()[0]
+    except AnalysisException:  # nothing stored yet
+        last = None
+    if last is not None:
+        rows = rows.where(F.col("created_at").isNull() | (F.col("created_at") >= F.lit(f"{last}-01").cast("timestamp_ntz")))
+    pf.profile_parts(rows, F.date_format("created_at", "yyyy-MM")) \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
+    return pf.running_profile(spark.read.schema(pf.PROFILE_PARTS).parquet(path)).withColumnRenamed("part", "month")
+
+
 def value_pattern_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Share of rows of every text column matching each date, timestamp, phone, address and URL pattern."""
     return _both(spark, folder, pf.value_pattern_shares)

@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from twinseek.functions import text as tx
 from twinseek.operators import blocking as bl
@@ -344,17 +345,56 @@ def _read_shapes(value: Column, shapes: dict[str, str]) -> Column:
     return F.coalesce(*[F.when(value.rlike(shape), F.try_to_timestamp(value, F.lit(layout))) for layout, shape in shapes.items()])
 
 
+def reading(value: Column, kind: T.DataType) -> Column:
+    """A text read as a stored type, null where it has no such reading. Types without a rule of their own are cast."""
+    number = ik.read_amount(value)
+    if isinstance(kind, T.IntegralType):
+        # Digits before the point, exact beyond the precision of a double; a number without any is zero.
+        whole = F.regexp_extract(value, r"\A(-?[0-9]*)", 1)
+        return F.when(number.isNotNull(), F.when(whole.isin("", "-"), F.lit(0).cast(kind)).otherwise(whole.try_cast(kind)))
+    if isinstance(kind, T.BooleanType):
+        return F.when(F.lower(value) == "true", True).when(F.lower(value) == "false", False)
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        return number.cast(kind)
+    if isinstance(kind, T.DecimalType):
+        return F.when(number.isNotNull(), value.try_cast(kind))
+    if isinstance(kind, T.DateType):
+        return _read_shapes(value, DATE_SHAPES).cast(kind)
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        return _read_shapes(value, TIME_SHAPES).cast(kind)
+    return value.try_cast(kind)
+
+
 def read_as_types(values: DataFrame, column: str = "value") -> DataFrame:
     """``values`` with the reading of its text as whole number, number, truth value, date and timestamp; null where it has none."""
-    value = F.col(column)
-    number = ik.read_amount(value)
-    # Digits before the point, exact beyond the precision of a double; a number without any is zero.
-    whole = F.regexp_extract(value, r"\A(-?[0-9]*)", 1)
-    whole = F.when(whole.isin("", "-"), F.lit(0).cast("long")).otherwise(whole.try_cast("long"))
-    return values.select(column, F.when(number.isNotNull(), whole).alias("as_bigint"), number.alias("as_double"),
-                         F.when(F.lower(value) == "true", True).when(F.lower(value) == "false", False).alias("as_boolean"),
-                         _read_shapes(value, DATE_SHAPES).cast("date").alias("as_date"),
-                         _read_shapes(value, TIME_SHAPES).cast("timestamp").alias("as_timestamp"))
+    kinds = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(), "date": T.DateType(), "timestamp": T.TimestampType()}
+    return values.select(column, *[reading(F.col(column), kind).alias(f"as_{name}") for name, kind in kinds.items()])
+
+
+def read_json_records(submitted: DataFrame, column: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Records of a stored ``schema`` out of JSON objects in a text column, and what could not be read.
+
+    One record per object. Fields that are missing, null or unreadable are
+    null, and fields that the schema does not know are passed over. The second
+    table has column, value and submitted object of every unreadable field; an
+    object that is no JSON counts as one such value, without a column.
+    """
+    parsed = submitted.select(F.col(column).alias("submitted"), F.try_parse_json(column).alias("object"))
+    # Names go into the path in quotes, of the kind that they don't hold.
+    quoted = {f.name: f'"{f.name}"' if "'" in f.name else f"'{f.name}'" for f in schema}
+    raw = {name: F.try_variant_get("object", f"$[{key}]", "string") for name, key in quoted.items()}
+    read = {f.name: raw[f.name] if isinstance(f.dataType, T.StringType) else reading(raw[f.name], f.dataType) for f in schema}
+    failed = [F.when(raw[name].isNotNull() & read[name].isNull(), F.struct(F.lit(name).alias("column"), raw[name].alias("value"))) for name in read]
+    failed.append(F.when(F.col("submitted").isNotNull() & F.col("object").isNull(), F.struct(F.lit(None).cast("string").alias("column"), F.col("submitted").alias("value"))))
+    unreadable = parsed.select("submitted", F.explode(F.array_compact(F.array(*failed))).alias("f")).select("f.column", "f.value", "submitted")
+    return parsed.select(*[value.alias(name) for name, value in read.items()]), unreadable
+
+
+def conform_json(submitted: DataFrame, column: str, schema: T.StructType) -> DataFrame:
+    """JSON objects read as records of a stored ``schema``; unreadable fields are set aside in a quarantine table."""
+    records, unreadable = read_json_records(submitted, column, schema)
+    sinks.write_parquet(unreadable, output_dir(submitted.sparkSession, "json_quarantine"))
+    return records
 
 
 def conform_any_schema(spark: SparkSession, folder: str) -> DataFrame:
