@@ -149,3 +149,13 @@ def test_pairs_of_ids_with_several_values_are_counted_once(spark):
     for max_keys in (8, 2):
         counted = bl.group_pair_counts(df, [bl.Rule("category", ("category",))], "id", max_keys)
         assert counted.first()["comparisons"] == want
+
+
+def test_coverage_of_published_clusters_equals_brute_force(spark, small):
+    published = {r["unique_id"]: r["cluster_id"] for r in spark.read.parquet(f"{small}/cluster_map.parquet").collect()}
+    rows = [r.asDict() | {"id": r["unique_id"], "cluster": published[r["unique_id"]]}
+            for r in P.keyed_persons(spark, small).collect() if r["unique_id"] in published]
+    within = [("cluster", *rule.keys) for rule in P.FIXED_RULES]
+    want = {rule.name: len(_brute(rows, [keys])) for rule, keys in zip(P.FIXED_RULES, within, strict=True)} | {"any": len(_brute(rows, within))}
+    got = P.blocking_coverage(spark, small).collect()
+    assert {r["rule"]: r["covered_pairs"] for r in got} == want and {r["prior_pairs"] for r in got} == {len(_brute(rows, [("cluster",)]))}

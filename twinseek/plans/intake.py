@@ -10,10 +10,10 @@ from twinseek.operators import compare as cmp
 from twinseek.operators import enhance as en
 from twinseek.operators import intake as ik
 from twinseek.operators import model as md
-from twinseek.plans.persons import FIXED_RULES, keyed_persons, stored_model
+from twinseek.plans.persons import FIXED_RULES, keyed_persons, person_columns, stored_model
 from twinseek.session import output_dir
 from twinseek.sources import sinks
-from twinseek.sources.tables import intake, persons, read_table
+from twinseek.sources.tables import intake, read_table
 
 TOP_K = 2000
 
@@ -79,7 +79,7 @@ def check_intake_batch(spark: SparkSession, folder: str) -> DataFrame:
     submitted = intake(spark, folder)
     _, quarantine = ik.conform(submitted)
     quarantine.write.mode("overwrite").parquet(output_dir(spark, "intake_quarantine"))
-    n = persons(spark, folder).count()
+    n = person_columns(spark, folder).count()
     result = check_batch(spark, folder, submitted, n)
     return sinks.write_parquet(result, output_dir(spark, "intake_check"))
 

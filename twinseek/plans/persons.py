@@ -273,11 +273,8 @@ def cluster_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
-    records = persons(spark, folder)
-    n = records.count()
-    edges = scored_pairs(spark, folder).where(F.col("match_probability") >= md.threshold_for(n))
-    comps = cl.connected_components(edges, "unique_id_l", "unique_id_r")
-    return cl.report(records, comps, PERSON_COLUMNS), n
+    comps = cl.connected_components(linked_pairs(spark, folder), "unique_id_l", "unique_id_r")
+    return cl.report(persons(spark, folder), comps, PERSON_COLUMNS), person_columns(spark, folder).count()
 
 
 REPORT_ORDER = ["partition_group", "cluster_id", "unique_id"]
@@ -333,6 +330,11 @@ def candidate_blocking_rules(spark: SparkSession, folder: str) -> DataFrame:
     return shares.withColumn("keys", shown)
 
 
+def _rule_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Person records with nothing but the keys of the candidate rules, cached for several counts."""
+    return rule_ready_persons(spark, folder).select("unique_id", *sorted({k for r in candidate_rules() for k in r.keys})).cache()
+
+
 def _valid_rules(spark: SparkSession, records: DataFrame) -> list[bl.Rule]:
     shares = bl.key_shares(records, candidate_rules()).where("valid").select("rule").collect()
     valid = {r["rule"] for r in shares}
@@ -348,13 +350,13 @@ def _materialised(df: DataFrame, cached: DataFrame) -> DataFrame:
 
 def rule_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs each valid candidate rule would produce, counted without building pairs."""
-    records = rule_ready_persons(spark, folder).cache()
+    records = _rule_keys(spark, folder)
     return _materialised(bl.rule_pair_counts(records, _valid_rules(spark, records)), records)
 
 
 def rule_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Reason and keep flag for every counted rule."""
-    records = rule_ready_persons(spark, folder).cache()
+    records = _rule_keys(spark, folder)
     counts = bl.rule_pair_counts(records, _valid_rules(spark, records))
     n = records.count()
     return _materialised(bl.select_rules(counts, n), records)
@@ -375,28 +377,21 @@ def block_skew_report(spark: SparkSession, folder: str) -> DataFrame:
 def blocking_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Share of the previously published same-cluster pairs that each fixed rule finds.
 
-    Pairs are counted, not built: a rule's covered pairs are pairs sharing
-    the published cluster and the rule's keys; 'any' uses inclusion-exclusion.
+    Pairs are counted, not built: every record goes once into the blocks of its
+    cluster alone and with the keys of each set of rules. Inclusion-exclusion
+    over the sets gives the pairs that any rule finds.
     """
-    recs = keyed_persons(spark, folder)
-    cmap = read_table(spark, folder, "cluster_map").select("unique_id", F.col("cluster_id").alias("_published"))
-    joined = recs.join(cmap, "unique_id").withColumn("_rid", F.col("unique_id"))
-    prior = cl.pairs_in_groups(joined, ["_published"]).withColumnRenamed("pairs", "prior_pairs")
-    parts = []
-    for r in FIXED_RULES:
-        covered = cl.pairs_in_groups(joined, ["_published", *r.keys]).select(F.lit(r.name).alias("rule"),
-                                                                            F.col("pairs").alias("covered_pairs"))
-        parts.append(covered)
-    with_cluster = [bl.Rule(r.name, ("_published", *r.keys)) for r in FIXED_RULES]
-    parts.append(union_pair_count(joined, with_cluster).select(F.lit("any").alias("rule"),
-                                                                F.col("pairs").alias("covered_pairs")))
-    covered = parts[0]
-    for p in parts[1:]:
-        covered = covered.union(p)
-    prior_pairs = prior.collect()[0]["prior_pairs"] or 0
-    return covered.select(
-        "rule", F.lit(prior_pairs).cast("long").alias("prior_pairs"), "covered_pairs",
-        (F.col("covered_pairs") / F.lit(prior_pairs) if prior_pairs > 0 else F.lit(None).cast("double")).alias("share"))
+    published = read_table(spark, folder, "cluster_map").select("unique_id", F.col("cluster_id").alias("_published"))
+    groupings = [bl.Rule("", ("_published",))]
+    sets = [subset for size in range(1, len(FIXED_RULES) + 1) for subset in combinations(FIXED_RULES, size)]
+    groupings += [bl.Rule("", ("_published", *sorted({k for r in subset for k in r.keys}))) for subset in sets]
+    counts = bl.rule_pair_counts(keyed_persons(spark, folder).join(published, "unique_id"),
+                                 [bl.Rule(str(i), g.keys) for i, g in enumerate(groupings)]).collect()
+    pairs = {int(r["rule"]): r["comparisons"] for r in counts}
+    covered = {subset[0].name: pairs[i] for i, subset in enumerate(sets, 1) if len(subset) == 1}
+    covered["any"] = sum((-1) ** (len(subset) + 1) * pairs[i] for i, subset in enumerate(sets, 1))
+    return spark.createDataFrame([(rule, pairs[0], n, n / pairs[0] if pairs[0] else None) for rule, n in covered.items()],
+                                 "rule string, prior_pairs long, covered_pairs long, share double")
 
 
 # ---------------------------------------------------------------- the same results stated in DuckDB SQL, used by the tests

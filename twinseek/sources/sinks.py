@@ -15,6 +15,10 @@ log = logging.getLogger("twinseek")
 MODEL_SCHEMA = "comparison string, level int, label string, m double, u double"
 
 
+# Quotes inside texts are doubled and outer spaces stay, as spreadsheets and databases expect.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and return the table read back from the files."""
     df.write.mode("overwrite").parquet(path)
@@ -37,12 +41,12 @@ def write_csv(df: DataFrame, path: str, sort_cols: list[str] | None = None, sing
             writer_df = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
     elif single:
         writer_df = df.coalesce(1)
-    writer_df.write.mode("overwrite").option("header", True).csv(path)
+    writer_df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
 def publish_if_absent(df: DataFrame, table: str) -> bool:
