@@ -6,8 +6,9 @@ few mantissa bits. Runs of registers (bands) serve as join keys. To avoid all
 pairs within a group of copies, the work goes in three steps:
 
 1. Documents with equal shingle sets form one class and go on as one.
-2. Per band value, every class is compared with two leading classes only, and
-   confirmed links join classes to components.
+2. Every class is compared with one leading class of the bands it is in, and
+   confirmed links join classes to components. Per band value, classes are then
+   compared with two further leaders, as far as these lie in other components.
 3. Classes that share a band value but lie in different components are joined.
    They get a finer sketch, one mantissa bit of many more registers, and the
    estimates inside the join condition let only plausible pairs out.
@@ -156,6 +157,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         .where(F.arrow_udf(similar, "boolean")("src_set", "dst_set")).select("src", "dst").checkpoint()
 
 
+def _apart(pairs: DataFrame, component: DataFrame) -> DataFrame:
+    """Pairs (src, dst) of nodes in different components; a node without one is its own."""
+    for end in ("src", "dst"):
+        pairs = pairs.join(component.toDF(end, f"{end}_component"), end, "left")
+    return pairs.where(F.coalesce("src_component", "src") != F.coalesce("dst_component", "dst")).select("src", "dst")
+
+
 def _components(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, hash, n, component, first) of every row: the hash of its text, its component and the first (id, hash) in that.
 
@@ -175,19 +183,26 @@ def _components(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .select("node", "at", F.xxhash64("at", "value").alias("band"))
     # Leaders differ from band to band, so that a large group is compared with many of its members.
     order = F.xxhash64("band", "node")
-    shared = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min_by("node", order).alias("first"),
-                                       F.max_by("node", order).alias("last")).where("size > 1")
-    members = keyed.join(shared, "band").select("band", "at", "node", "first", "last").checkpoint()
+    # One more leader is chosen alike in all bands, so that most bands of a group name the same.
+    shared = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min_by("node", order).alias("first"), F.max_by("node", order).alias("last"),
+                                       F.min_by("node", F.xxhash64("node")).alias("main")).where("size > 1")
+    members = keyed.join(shared, "band").select("band", "at", "node", "first", "last", "main").checkpoint()
     nodes = members.select("node").distinct().checkpoint()
     sketched = classes.join(nodes, "node", "left_semi").select("node", F.struct("n", "bands").alias("s")).checkpoint()
     firsts = classes.join(nodes, "node", "left_semi").select("first.*", "node")
     sets = texts.join(firsts, ["id", "hash"]).groupBy("node").agg(F.max("text").alias("text")).select("node", F.arrow_udf(shingle_set, "binary")("text").alias("set")).checkpoint()
 
-    led = members.select("node", F.explode(F.array("first", "last")).alias("leader")).where("node <> leader") \
-        .select(F.least("node", "leader").alias("src"), F.greatest("node", "leader").alias("dst")).distinct()
-    led = led.join(sketched.toDF("src", "a"), "src").join(sketched.toDF("dst", "b"), "dst") \
-        .where(plausible("a", "b")).select("src", "dst")
-    links = _confirmed(led, sets)
+    def followed(pairs: DataFrame) -> DataFrame:
+        return pairs.where("node <> leader").select(F.least("node", "leader").alias("src"), F.greatest("node", "leader").alias("dst")).distinct()
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return _confirmed(pairs.join(sketched.toDF("src", "a"), "src").join(sketched.toDF("dst", "b"), "dst")
+                          .where(plausible("a", "b")).select("src", "dst"), sets)
+
+    named = members.groupBy("node", "main").agg(F.count(F.lit(1)).alias("bands")).where("node <> main")
+    links = linked(followed(named.groupBy("node").agg(F.max_by("main", F.struct("bands", "main")).alias("leader"))))
+    component = connected_components(links, "src", "dst").checkpoint()
+    links = links.union(linked(_apart(followed(members.select("node", F.explode(F.array("first", "last")).alias("leader"))), component)))
 
     # What the leaders left apart: pairs of different components, out of the band values that still hold several.
     component = connected_components(links, "src", "dst").checkpoint()

@@ -145,8 +145,9 @@ class ToxicityModel:
             return docs.withColumn(score_col, F.lit(self.base_rate))
         ship_package(docs.sparkSession)
         kept = [c for c in docs.columns if c != score_col]
-        row = docs.select(F.struct(*kept).alias("row"), F.col(text_col).alias("text"))
-        scored = self.curve.transform(self.trees.transform(add_features(row, self.stems, "text", "features"))
+        # The text is read out of the row, so that rows waiting for their features hold it once.
+        row = docs.select(F.struct(*kept).alias("row"))
+        scored = self.curve.transform(self.trees.transform(add_features(row, self.stems, f"row.`{text_col}`", "features"))
                                       .withColumn("raw", vector_to_array("probability")[1]))
         # The curve has steps; a thousandth of the trees' own output keeps the order within a step.
         score = F.least(F.lit(1.0), F.greatest(F.lit(0.0), 0.999 * F.col("calibrated") + 0.001 * F.col("raw")))
