@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from twinseek.llm.shingles import distinct_runs, mix
 from twinseek.operators.cluster import connected_components
-from twinseek.session import checkpoint_dir, ship_package
+from twinseek.session import checkpoint_dir, output_dir, ship_package
+from twinseek.sources.sinks import write_parquet
 from twinseek.sources.tables import read_table
 
 # Words of a shingle, and the similarity in percent from which documents are linked.
@@ -123,6 +124,11 @@ def similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
+def alike_sizes(a: str, b: str) -> Column:
+    """Whether two sets are close enough in size to reach the similarity."""
+    return F.expr(f"100 * least({a}.n, {b}.n) >= {SIMILARITY} * greatest({a}.n, {b}.n)")
+
+
 def plausible(a: str, b: str) -> Column:
     """Whether the estimated similarity of two sketches is within four standard errors of the threshold or above.
 
@@ -136,8 +142,7 @@ def plausible(a: str, b: str) -> Column:
     top = 1 << LANE - 1
     unequal = " + ".join(f"bit_count(((get({a}.bands, {i}) ^ get({b}.bands, {i})) + {ones * (top - 1)}) & {ones * top})"
                          for i in range(BANDS))
-    sizes = f"100 * least({a}.n, {b}.n) >= {SIMILARITY} * greatest({a}.n, {b}.n)"
-    return F.expr(f"{sizes} AND {unequal} <= {most_unequal}")
+    return alike_sizes(a, b) & F.expr(f"{unequal} <= {most_unequal}")
 
 
 def finely_plausible(a: str, b: str) -> Column:
@@ -148,8 +153,8 @@ def finely_plausible(a: str, b: str) -> Column:
 
 
 def first_shared(a: str, b: str) -> Column:
-    """The first band in which two sketches agree."""
-    return F.expr("CASE " + " ".join(f"WHEN get({a}.bands, {i}) = get({b}.bands, {i}) THEN {i}" for i in range(BANDS)) + " END")
+    """The first band in which two classes agree."""
+    return F.expr("CASE " + " ".join(f"WHEN get({a}, {i}) = get({b}, {i}) THEN {i}" for i in range(BANDS)) + " END")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -186,7 +191,9 @@ def _components(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     # One more leader is chosen alike in all bands, so that most bands of a group name the same.
     shared = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min_by("node", order).alias("first"), F.max_by("node", order).alias("last"),
                                        F.min_by("node", F.xxhash64("node")).alias("main")).where("size > 1")
-    members = keyed.join(shared, "band").select("band", "at", "node", "first", "last", "main").checkpoint()
+    members = keyed.join(shared, "band").select("band", "at", "node", "first", "last", "main")
+    # Leaders repeat, which written tables compress and checkpoints don't.
+    members = write_parquet(members, output_dir(docs.sparkSession, "band_members"))
     nodes = members.select("node").distinct().checkpoint()
     sketched = classes.join(nodes, "node", "left_semi").select("node", F.struct("n", "bands").alias("s")).checkpoint()
     firsts = classes.join(nodes, "node", "left_semi").select("first.*", "node")
@@ -209,14 +216,15 @@ def _components(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     apart = members.select("band", "at", "node").join(component, "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))
     mixed = apart.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = apart.join(mixed.select("band"), "band", "left_semi").checkpoint()
-    fine = sets.join(apart.select("node").distinct(), "node", "left_semi").select("node", F.arrow_udf(fine_bits, "array<bigint>")("set").alias("fine"))
-    apart = apart.join(sketched.join(fine, "node"), "node").checkpoint()
-    a, b = apart.alias("a"), apart.alias("b")
+    apart = write_parquet(apart.join(mixed.select("band"), "band", "left_semi"), output_dir(docs.sparkSession, "bands_apart"))
+    fine = sets.join(apart.select("node").distinct(), "node", "left_semi") \
+        .select("node", F.expr("octet_length(set) div 8").cast("int").alias("n"), F.arrow_udf(fine_bits, "array<bigint>")("set").alias("fine"))
+    # Half of each band's bits are enough to tell the first band that two classes share.
+    fine = fine.join(sketched.select("node", F.transform("s.bands", lambda band: F.hash(band)).alias("bands")), "node")
+    a, b = (apart.select("band", "at", "node", "component").join(fine, "node").alias(side) for side in "ab")
     left = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.node") < F.col("b.node"))
-                  & (F.col("a.component") != F.col("b.component")) & plausible("a.s", "b.s")
-                  & finely_plausible("a.fine", "b.fine") & (F.col("a.at") == first_shared("a.s", "b.s"))) \
-        .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
+                  & (F.col("a.component") != F.col("b.component")) & alike_sizes("a", "b") & finely_plausible("a.fine", "b.fine")
+                  & (F.col("a.at") == first_shared("a.bands", "b.bands"))).select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
     component = connected_components(links.union(_confirmed(left, sets)), "src", "dst")
 
     classes = classes.select("key", "node", "first").join(component, "node", "left") \
