@@ -223,9 +223,9 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     parts = F.when(kind == "email", F.array(F.struct(F.concat(F.lit("email:"), F.lower(value)).alias("id"), value.alias("text")))) \
         .when(kind == "address", final(other_address(value, key))).when(kind == "number", final(other_number(value, key))) \
         .otherwise(name_parts(value, key))
-    # A set number of partitions: the values are small, but the work on each is not.
+    # A set number of partitions, by another key than that of distinct: the values are small, but the work on each is not.
     tasks = int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    words = entities.select("value").distinct().repartition(tasks, "value").select("value", F.posexplode(parts).alias("at", "part")) \
+    words = entities.select("value").distinct().repartition(tasks, F.xxhash64("value")).select("value", F.posexplode(parts).alias("at", "part")) \
         .select("value", "at", "part.id", "part.text").checkpoint()
     made = settle_made_up(words.where("id IS NOT NULL").select("id").distinct(), key)
     text, new = F.col("text"), F.col("made")
