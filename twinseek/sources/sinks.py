@@ -7,7 +7,9 @@ system the cluster uses and are written by the executors in parallel.
 from __future__ import annotations
 
 import logging
+import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger("twinseek")
@@ -25,14 +27,27 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def header_names(columns: list[str]) -> list[str]:
+    """Column names for a header line: the last part of qualified names; a repeated name gets _dup1, _dup2 and so on."""
+    out: list[str] = []
+    for name in (c.split(".")[-1] for c in columns):
+        new, copy = name, 0
+        while new in out:
+            copy += 1
+            new = f"{name}_dup{copy}"
+        out.append(new)
+    return out
+
+
 def write_csv(df: DataFrame, path: str, sort_cols: list[str] | None = None, single: bool = False) -> str:
-    """Write CSV with a header line, ordered by ``sort_cols``.
+    """Write CSV with a header line of ``header_names``, ordered by ``sort_cols`` (names of the header).
 
     By default the rows are range-partitioned on the sort columns and sorted
     within each partition, so part files are written in parallel and read in
     file-name order give the global order. ``single=True`` produces one file
     (one writer task) for consumers that need exactly one.
     """
+    df = df.toDF(*header_names(df.columns))
     writer_df = df
     if sort_cols:
         if single:
@@ -53,23 +68,34 @@ def publish_if_absent(df: DataFrame, table: str) -> bool:
     """Create managed table ``table`` from ``df`` unless a table of that name exists.
 
     Returns True when the table was created; an existing table is left
-    unchanged and a warning is logged.
-    """
-    from pyspark.errors import PySparkException
+    unchanged and a warning is logged. The rows are first written under a name
+    of their own and get the final one in a single step, so a write that dies
+    halfway is never seen as the table and doesn't stand in the way of the next.
 
+    A folder of that name that belongs to no table is left alone; the table
+    then keeps its files in another folder, and dropping it leaves them there.
+    """
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
         log.warning("table %s exists; it is left unchanged", table)
         return False
+    staged = f"{table}_{uuid.uuid4().hex}"
+    df.write.saveAsTable(staged)
     try:
-        df.write.mode("ignore").saveAsTable(table)
+        spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
+        return True
     except PySparkException as err:
-        # Data of an earlier table of that name is still in the warehouse: keep it, as for a registered table.
-        if "LOCATION_ALREADY_EXISTS" not in str(err):
+        if spark.catalog.tableExists(table):
+            log.warning("table %s was created meanwhile; it is left unchanged", table)
+            return False
+        if err.getCondition() != "LOCATION_ALREADY_EXISTS":
             raise
-        log.warning("table %s exists in the warehouse; it is left unchanged", table)
-        return False
-    return True
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{staged}_files"
+        log.warning("a folder without a table has the name of %s; the table is kept in %s", table, folder)
+        spark.table(staged).write.mode("ignore").option("path", folder).saveAsTable(table)
+        return True
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {staged}")
 
 
 def save_model(model_df: DataFrame, path: str) -> str:
