@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 
 # Settings every twinseek session wants: adaptive execution (runtime join
 # choice, partition coalescing and skew splitting), UTC wall-clock times,
-# Arrow batches for pandas UDFs, and no web UI.
+# Arrow batches for pandas UDFs, no web UI, and the state of streams on disk
+# instead of in executor memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -24,6 +25,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 # Settings for sessions on one machine; on a cluster, executors must reach the driver by its own address.

@@ -90,21 +90,16 @@ def intake_redelivery_dedup_stream(spark: SparkSession, folder: str) -> DataFram
 def daily_counts(spark: SparkSession, folder: str, sink: str | None = None, trigger_once: bool = True) -> str:
     """Stream per-day submission counts, updating a day when late records arrive; returns the sink folder."""
     sink = sink or output_dir(spark, "intake_daily")
-    log = f"{sink}/messages"
-    start_log(spark, log)
     late = F.col("received_at") > F.col("submitted_at") + F.expr("INTERVAL 1 HOUR")
 
-    def count_days(batch: DataFrame, epoch_id: int) -> None:
-        """Recount the days that new messages belong to, from all messages so far."""
-        day = F.to_date("submitted_at").alias("day")
-        touched = log_first_deliveries(batch, epoch_id, log).select(day).where("day IS NOT NULL").distinct()
-        messages = spark.read.schema(INTAKE_SCHEMA).parquet(log).where(F.col("epoch") <= epoch_id).select(day, late.alias("late"))
-        messages.join(touched, "day", "left_semi").groupBy("day") \
-            .agg(F.count(F.lit(1)).alias("submissions"), F.sum(F.col("late").cast("long")).alias("late")) \
-            .write.mode("overwrite").parquet(f"{sink}/updates/epoch={epoch_id}")
-
-    _run(read_intake_stream(spark, folder).writeStream.foreachBatch(count_days)
-         .option("checkpointLocation", f"{sink}/_checkpoint"), trigger_once)
+    def store(changed: DataFrame, epoch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{sink}/updates/epoch={epoch_id}")
+
+    # The engine keeps the ids seen and one row of counts a day between batches, so a batch reads only its own messages.
+    days = read_intake_stream(spark, folder).select("intake_id", F.to_date("submitted_at").alias("day"), late.cast("long").alias("late")) \
+        .dropDuplicates(["intake_id"]).where("day IS NOT NULL").groupBy("day") \
+        .agg(F.count(F.lit(1)).alias("submissions"), F.sum("late").alias("late"))
+    _run(days.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", f"{sink}/_checkpoint"), trigger_once)
     return f"{sink}/updates"
 
 
