@@ -36,3 +36,13 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def small(data_dir) -> str:
     return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(autouse=True)
+def own_tables(spark):
+    """Tables that a test publishes are dropped after it, so that no test sees those of another."""
+    before = {t.name for t in spark.catalog.listTables()}
+    yield
+    for table in spark.catalog.listTables():
+        if table.name not in before and not table.isTemporary:
+            spark.sql(f"DROP TABLE `{table.name}`")
