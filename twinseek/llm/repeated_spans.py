@@ -3,31 +3,38 @@
 A byte goes when it lies in a 50-byte string that also starts in a document
 with a smaller id. Every such string is filed under the smallest hash of the
 20-byte grams in it, so equal strings are filed alike wherever they start.
-Neighbouring strings under one hash form a range, and ranges whose whole text
-repeats are settled as one; only where ranges agree in part are their strings
-compared one by one. All comparisons are joins and aggregates, which Spark
-splits when a passage is very frequent.
+Files that only one document has are dropped first, as short hashes.
+Neighbouring strings in one file form a range, and ranges whose whole text
+repeats are settled as one. Where ranges agree only in part, their strings are
+filed again under longer grams, and what is left then one by one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinseek.llm.shingles import mix
-from twinseek.session import output_dir, ship_package
-from twinseek.sources.sinks import write_parquet
+from twinseek.session import ship_package
 from twinseek.sources.tables import read_table
 
 LENGTH = 50
-GRAM = 20
 
-# Strings of a text that are worked on at a time.
-PART = 1 << 20
+# Strings are filed under ever longer grams; those of the last length are whole strings.
+GRAMS = (20, 38, LENGTH)
+
+# The bits of a hash that tell whether a file may be shared.
+SHORT = -1 << 24
+
+# Strings that are worked on at a time.
+PART = 1 << 17
 
 _BASE = 0xD6E8FEB86659FD93
+RANGES = "array<struct<filed:bigint,whole:bigint,at_n:bigint>>"
 _BYTE = np.random.default_rng(11).integers(0, 1 << 64, 256, dtype=np.uint64)
 
 
@@ -40,97 +47,123 @@ def _powers(base: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
 
 
-def _parts(text: bytes):
-    """(first position, bytes, running hash sums) of parts that overlap by one byte less than a string."""
-    data = np.frombuffer(text, np.uint8)
-    for at in range(0, len(data) - LENGTH + 1, PART):
-        own = data[at:at + PART + LENGTH - 1]
-        yield at, own, np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[own] * _UP[:len(own)])])
-
+def _inside(size: int, first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Which of ``size`` positions lie in the spans that start at ``first`` and are ``n`` long."""
+    order = np.argsort(first, kind="stable")
+    first, reach = first[order], np.maximum.accumulate((first + n)[order])
+    apart = np.ones(len(first) + 1, bool)
+    apart[1:-1] = first[1:] > reach[:-1]
+    change = np.zeros(size + 1, np.int8)
+    change[first[apart[:-1]]] = 1
+    change[reach[apart[1:]]] = -1
+    return np.cumsum(change[:size], dtype=np.int8).view(bool)
 
-def _hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    return mix((sums[end] - sums[start]) * _DOWN[start] + (end - start).astype(np.uint64))
 
+def ranges(data: np.ndarray, wanted: np.ndarray, gram: int) -> np.ndarray:
+    """Rows (hash filed under, hash of the range's text, first string, number of strings).
 
-def ranges(text: bytes) -> np.ndarray:
-    """Rows (hash filed under, hash of the range's text, first string, number of strings)."""
+    ``wanted`` marks the bytes where a string starts that is to be filed.
+    """
     found = [np.zeros((0, 4), np.int64)]
-    for at, data, sums in _parts(text):
-        start = np.arange(len(data) - GRAM + 1)
-        low = _hashes(sums, start, start + GRAM)
-        span, grams = 1, LENGTH - GRAM + 1
+    for at in range(0, len(data) - LENGTH + 1, PART):
+        own = data[at:at + PART + LENGTH - 1]
+        asked = wanted[at:at + len(own) - LENGTH + 1]
+        if not asked.any():
+            continue
+        sums = np.zeros(len(own) + 1, np.uint64)
+        np.cumsum(_BYTE[own] * _UP[:len(own)], out=sums[1:])
+        low = mix((sums[gram:] - sums[:-gram]) * _DOWN[:len(own) - gram + 1])
+        span, grams = 1, LENGTH - gram + 1
         while span * 2 <= grams:
             low = np.minimum(low[:-span], low[span:])
             span *= 2
         low = np.minimum(low[:len(low) - (grams - span)], low[grams - span:])
-        first = np.flatnonzero(np.r_[True, low[1:] != low[:-1]])
-        last = np.r_[first[1:], len(low)]
-        found.append(np.stack([low[first].view(np.int64), _hashes(sums, first, last + LENGTH - 1).view(np.int64),
-                               first + at, last - first], 1))
+        edge = np.ones(len(low) + 1, bool)
+        edge[1:-1] = (low[1:] != low[:-1]) | (asked[1:] != asked[:-1])
+        first, last = np.flatnonzero(edge[:-1] & asked), np.flatnonzero(edge[1:] & asked) + 1
+        whole = mix((sums[last + LENGTH - 1] - sums[first]) * _DOWN[first] + (last - first).astype(np.uint64))
+        found.append(np.stack([low[first].view(np.int64), whole.view(np.int64), first + at, last - first], 1))
     return np.concatenate(found)
 
 
-def string_hashes(text: bytes, spans: list[tuple[int, int]]) -> np.ndarray:
-    """Rows (hash, position) of every string that starts in the given (first, number) spans."""
-    wanted = np.zeros(len(text) + 1, np.int64)
-    for first, n in spans:
-        wanted[first] += 1
-        wanted[first + n] -= 1
-    wanted = np.cumsum(wanted) > 0
-    out = [np.zeros((0, 2), np.int64)]
-    for at, data, sums in _parts(text):
-        start = np.flatnonzero(wanted[at:at + len(data) - LENGTH + 1])
-        out.append(np.stack([_hashes(sums, start, start + LENGTH).view(np.int64), start + at], 1))
-    return np.concatenate(out)
+def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each begins and the last ends; null counts as empty."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def _owners(lists: pa.Array) -> np.ndarray:
+    """The number of the list that each element is in."""
+    return lists.value_parent_indices().to_numpy()
 
 
-def remove_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[tuple[int, int]]]:
-    """The bytes outside all strings that start in the spans, and the maximal removed runs (start, end)."""
-    change = np.zeros(len(text) + 1, np.int64)
-    for first, n in spans:
-        change[first] += 1
-        change[first + n + LENGTH - 1] -= 1
-    gone = np.cumsum(change)[:-1] > 0
-    edges = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8)))
-    return np.frombuffer(text, np.uint8)[~gone].tobytes(), list(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True))
+def _spans(offsets: np.ndarray, keys: pa.Array, spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Starts among all bytes, and lengths, of the spans that belong to the text they are listed with."""
+    owner, flat = _owners(spans), spans.flatten()
+    own = flat.field("key").to_numpy() == keys.to_numpy()[owner]
+    at_n = flat.field("at_n").to_numpy()
+    return (offsets[owner] + (at_n >> 32))[own], (at_n & 0xFFFFFFFF)[own]
 
 
-def _bytes(value: pa.Scalar) -> bytes:
-    return (value.as_py() or "").encode()
+def _lists(offsets: np.ndarray, at: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Array:
+    """Rows in order of their place ``at`` among all bytes, as one list of structs for each text."""
+    flat = pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(at, offsets), pa.int32()), flat)
 
 
-def _pairs(value: pa.Scalar) -> list[tuple[int, int]]:
-    return [(x["at"], x["n"]) for x in value.as_py() or []]
+def _all_ranges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    long = np.flatnonzero(np.diff(offsets) >= LENGTH)
+    return ranges(data, _inside(len(data), offsets[long], np.diff(offsets)[long] - LENGTH + 1), GRAMS[0])
 
 
-def _lists(rows: list[np.ndarray], names: list[str]) -> pa.Array:
-    """One list of structs for each two-dimensional array."""
-    ends = np.cumsum([0] + [len(r) for r in rows])
-    flat = np.concatenate([np.zeros((0, len(names)), np.int64), *rows])
-    fields = pa.StructArray.from_arrays([pa.array(column) for column in np.ascontiguousarray(flat.T)], names)
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), fields)
+def _range_lists(offsets: np.ndarray, rows: np.ndarray) -> pa.Array:
+    filed, whole, at, n = np.ascontiguousarray(rows.T)
+    place = at - offsets[np.searchsorted(offsets, at, "right") - 1]
+    # Place and number in one column take half the room in a shuffle.
+    return _lists(offsets, at, {"filed": filed, "whole": whole, "at_n": place << 32 | n})
 
 
-def _range_rows(texts: pa.Array) -> pa.Array:
-    return _lists([ranges(_bytes(t)) for t in texts], ["filed", "whole", "at", "n"])
+def _files(texts: pa.Array) -> pa.Array:
+    """Short hashes that each text's strings are filed under."""
+    data, offsets = _bytes(texts)
+    rows = _all_ranges(data, offsets)
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows[:, 2], offsets), pa.int32()), pa.array(rows[:, 0] & SHORT))
 
 
-def _string_rows(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return _lists([string_hashes(_bytes(t), _pairs(s)) for t, s in zip(texts, spans, strict=True)], ["string", "at"])
+def _shared_ranges(texts: pa.Array, files: pa.Array) -> pa.Array:
+    """The ranges of each text that are filed under one of its given short hashes."""
+    data, offsets = _bytes(texts)
+    rows = _all_ranges(data, offsets)
+    # The bits that short hashes leave free tell the texts of a batch apart.
+    owner = np.searchsorted(offsets, rows[:, 2], "right") - 1
+    return _range_lists(offsets, rows[np.isin(rows[:, 0] & SHORT | owner, files.flatten().to_numpy() | _owners(files))])
 
 
-def _cut_rows(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    out = []
-    for t, s in zip(texts, spans, strict=True):
-        kept, runs = remove_spans(_bytes(t), _pairs(s))
-        out.append({"kept": kept, "removed": [{"start": a, "end": b} for a, b in runs]})
-    run = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-    return pa.array(out, pa.struct([("kept", pa.binary()), ("removed", pa.list_(run))]))
+def _finer_ranges(gram: int):
+    """A function that files the strings of the given spans under grams of this length."""
+    def rows(texts: pa.Array, keys: pa.Array, spans: pa.Array) -> pa.Array:
+        data, offsets = _bytes(texts)
+        return _range_lists(offsets, ranges(data, _inside(len(data), *_spans(offsets, keys, spans)), gram))
+    return rows
 
 
-def _written(table: DataFrame) -> DataFrame:
-    """The table, read back from the shared output folder: it cuts the lineage and is a fraction of a checkpoint's size."""
-    return write_parquet(table, output_dir(table.sparkSession, "repeated-spans"))
+def _cut(texts: pa.Array, keys: pa.Array, spans: pa.Array) -> pa.Array:
+    """The bytes of each text outside all strings that start in its spans, and the maximal removed runs."""
+    data, offsets = _bytes(texts)
+    first, n = _spans(offsets, keys, spans)
+    gone = _inside(len(data), first, n + LENGTH - 1)
+    # Runs end with their text, even when the next one starts with another.
+    edge = np.ones(len(data) + 1, bool)
+    edge[1:-1] = gone[1:] != gone[:-1]
+    edge[offsets] = True
+    start, end = np.flatnonzero(edge[:-1] & gone), np.flatnonzero(edge[1:] & gone) + 1
+    begin = offsets[np.searchsorted(offsets, start, "right") - 1]
+    left = offsets - np.r_[0, np.cumsum(end - start)][np.searchsorted(start, offsets)]
+    kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(left), pa.py_buffer(data[~gone])])
+    return pa.StructArray.from_arrays([kept.cast(pa.binary()), _lists(offsets, start, {"start": start - begin, "end": end - begin})],
+                                      ["kept", "removed"])
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -141,29 +174,44 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Rows that repeat an id are told apart by their text.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
-    doc = ["id", "key"]
-    rows = texts.where("id IS NOT NULL").select(
-        *doc, F.explode(F.arrow_udf(_range_rows, "array<struct<filed:bigint,whole:bigint,at:bigint,n:bigint>>")("text")).alias("r")) \
-        .select(*doc, "r.*")
-    shared = rows.groupBy("filed").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("filed")
-    rows = _written(rows.join(shared, "filed", "left_semi"))
-    wholes = rows.groupBy("filed", "whole").agg(F.min("id").alias("first"))
-    several = wholes.groupBy("filed").agg(F.count(F.lit(1)).alias("wholes"))
-    judged = _written(rows.join(wholes, ["filed", "whole"]).join(several, "filed").select(*doc, "at", "n", "first", "wholes"))
-    repeated = judged.where("first < id").select(*doc, F.struct("at", "n").alias("span"))
-
-    # First holders of a range's text: their strings may still start in other ranges of earlier documents.
-    open_ = judged.where("first = id AND wholes > 1").groupBy(*doc).agg(F.collect_list(F.struct("at", "n")).alias("spans"))
-    strings = _written(texts.join(open_, doc).select(
-        *doc, F.explode(F.arrow_udf(_string_rows, "array<struct<string:bigint,at:bigint>>")("text", "spans")).alias("s")) \
-        .select(*doc, "s.*"))
-    earliest = strings.groupBy("string").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    single = strings.join(earliest, "string").where("first < id").select(*doc, F.struct("at", F.lit(1).cast("long").alias("n")).alias("span"))
-
-    spans = repeated.union(single).groupBy(*doc).agg(F.collect_list("span").alias("spans"))
-    cut = F.arrow_udf(_cut_rows, "struct<kept:binary,removed:array<struct<start:bigint,end:bigint>>>")
-    return texts.join(spans, doc, "left").withColumn("cut", cut("text", "spans")) \
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.hash(text_col).alias("key"))
+    known = docs.where("id IS NOT NULL")
+    # Only ids that repeat with other texts need a key.
+    several = known.groupBy("id").agg((F.min("key") < F.max("key")).alias("several")).where("several")
+    key = F.when(F.col("several"), F.col("key")).otherwise(0).alias("key")
+    # All steps join the texts by id and read the same columns, so Spark shuffles them once.
+    texts = known.join(several, "id", "left").select("id", "text", key)
+    span = F.struct("at_n", "key").alias("span")
+
+    # A copy of an earlier text goes whole, and finds nothing that the earlier one does not.
+    sizes = known.select("id", "key", F.xxhash64("text").alias("content"), (F.octet_length("text") - LENGTH + 1).cast("long").alias("at_n")) \
+        .where("at_n > 0").join(several, "id", "left").select("id", key, "content", "at_n")
+    copies = sizes.join(sizes.groupBy("content").agg(F.min("id").alias("first")), "content").where("first < id").select("id", "key", "at_n")
+    originals = texts.join(copies.groupBy("id").agg(F.collect_set("key").alias("copies")), "id", "left") \
+        .where("copies IS NULL OR NOT array_contains(copies, key)")
+    files = originals.select("id", F.explode(F.arrow_udf(_files, "array<bigint>")("text")).alias("file")).repartition("file")
+    shared = files.groupBy("file").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("file")
+    wanted = files.join(shared.hint("shuffle_hash"), "file").groupBy("id").agg(F.collect_list("file").alias("wanted"))
+
+    spans = [copies.select("id", span)]
+    found = F.arrow_udf(_shared_ranges, RANGES)("text", "wanted")
+    for gram in GRAMS:
+        rows = texts.join(wanted, "id").select("id", "key", F.explode(found).alias("r")).select("id", "key", "r.*").repartition("filed")
+        filed = Window.partitionBy("filed")
+        alike = Window.partitionBy("filed", "whole") if gram < LENGTH else filed
+        judged = rows.withColumn("first", F.min("id").over(alike))
+        spans.append(judged.where("first < id").select("id", span))
+        if gram < LENGTH:
+            # First holders of a range's text: their strings may still start in other ranges of earlier documents.
+            mixed = (F.min("whole").over(filed) < F.max("whole").over(filed)) & (F.min("id").over(filed) < F.max("id").over(filed))
+            wanted = judged.withColumn("mixed", mixed).where("mixed AND first = id").groupBy("id").agg(F.collect_list(span).alias("wanted"))
+            found = F.arrow_udf(_finer_ranges(GRAMS[GRAMS.index(gram) + 1]), RANGES)("text", "key", "wanted")
+
+    cut = F.arrow_udf(_cut, "struct<kept:binary,removed:array<struct<start:bigint,end:bigint>>>")
+    removed = reduce(DataFrame.union, spans).groupBy("id").agg(F.collect_list("span").alias("spans"))
+    none = F.array().cast("array<struct<at_n:bigint,key:int>>")
+    return texts.join(removed, "id", "left").union(docs.where("id IS NULL").withColumn("spans", none)) \
+        .withColumn("cut", cut("text", "key", F.coalesce("spans", none))) \
         .select(F.col("id").alias(id_col), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "cut.*")
 
 
