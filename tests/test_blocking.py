@@ -62,6 +62,14 @@ def test_counts_equal_pairs(spark):
         assert counts[rule.name] == len(_brute(rows, [rule.keys]))
 
 
+def test_counts_shuffle_hashes_of_keys(spark):
+    """Keys that read alike when joined are different blocks, and no key text goes through the shuffle."""
+    df = spark.createDataFrame([("ab", "c"), ("a", "bc"), ("a", "bc"), ("ab", None), ("ab", "c"), ("ab", "c")], "a string, b string")
+    counts = bl.rule_pair_counts(df, [bl.Rule("both", ("a", "b")), bl.Rule("a", ("a",))])
+    assert {r["rule"]: r["comparisons"] for r in counts.collect()} == {"both": 4, "a": 7}
+    assert "_k0" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_group_pairs_and_counts_with_repeated_ids(spark):
     # Made-up rows where one id has two different phone numbers.
     rows = [{"id": 1, "phone": "1"}, {"id": 1, "phone": "2"}, {"id": 2, "phone": "1"}, {"id": 2, "phone": "2"},
