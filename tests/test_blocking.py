@@ -70,6 +70,15 @@ def test_counts_shuffle_hashes_of_keys(spark):
     assert "_k0" not in counts._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_pairs_of_any_rule_are_counted_by_hashes(spark):
+    rows = _made_up()
+    df = spark.createDataFrame(rows, "id string, email string, zip string, phone string")
+    rules = [bl.Rule("email", ("email",)), bl.Rule("zip_phone", ("zip", "phone"))]
+    count = P.union_pair_count(df, rules)
+    assert count.collect()[0]["pairs"] == len(_brute(rows, [r.keys for r in rules]))
+    assert "_k0" not in count._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_group_pairs_and_counts_with_repeated_ids(spark):
     # Made-up rows where one id has two different phone numbers.
     rows = [{"id": 1, "phone": "1"}, {"id": 1, "phone": "2"}, {"id": 2, "phone": "1"}, {"id": 2, "phone": "2"},
