@@ -58,3 +58,14 @@ def test_url_keys(spark):
     values = ["HTTPS://www.Shop.Example.com/a?b", "http://x.y", "www.nothing.com", None]
     assert _one(spark, values, tx.url_domain) == ["shop.example.com", "x.y", None, None]
     assert _one(spark, values, tx.url_subdomain) == ["shop.example", "x.y", None, None]
+
+
+def test_white_space_is_trimmed_at_both_ends_only(spark):
+    spaces = [chr(c) for c in range(0x110000) if chr(c).isspace()]
+    assert _one(spark, [f"{s}{s}a{s}b{s}" for s in spaces], tx.trim_ws) == [f"a{s}b" for s in spaces]
+    assert _one(spark, [f"{s}1{s}b{s}" for s in spaces], tx.zip_norm) == ["1B"] * len(spaces)
+
+
+def test_a_key_is_worked_out_once(spark):
+    keys = spark.createDataFrame([("Zoë",)], "v string").select(tx.norm_text(F.col("v")).alias("key"))
+    assert keys._jdf.queryExecution().optimizedPlan().toString().count("translate(") == 1
