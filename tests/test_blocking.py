@@ -44,6 +44,23 @@ def test_pairs_match_brute_force_with_hot_block(spark):
     assert got == _brute(rows, [("email",), ("zip", "phone")])
 
 
+def test_ordinary_blocks_are_shuffled_once(spark):
+    settings = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for name in settings:
+        spark.conf.set(name, "-1")
+    try:
+        df = spark.createDataFrame(_made_up(), "id string, email string, zip string, phone string")
+        pairs = bl.pairs(df, [bl.Rule("email", ("email",))], id_col="id", payload=["phone"])
+        pairs.collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    plan = pairs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
+    # One of the records, and one that counts the records of each block.
+    assert len(shuffles) <= 2, plan
+
+
 def test_pair_set_independent_of_rule_order(spark):
     rows = _made_up()
     df = spark.createDataFrame(rows, "id string, email string, zip string, phone string")
