@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from twinseek.functions import similarity
 from twinseek.functions.phonetic import codes, double_metaphone
 from twinseek.functions.similarity import damerau_levenshtein, jaro, jaro_winkler, jaro_winkler_col, damerau_col
 
@@ -56,3 +60,13 @@ def test_udfs_skip_nulls(spark):
     df = spark.createDataFrame([("martha", "marhta"), (None, "x"), ("ca", "abc")], "l string, r string")
     rows = df.select(jaro_winkler_col(F.col("l"), F.col("r")).alias("jw"), damerau_col(F.col("l"), F.col("r")).alias("d")).collect()
     assert round(rows[0]["jw"], 4) == 0.9611 and rows[1]["jw"] is None and rows[2]["d"] == 2
+
+
+def test_edit_distances_keep_no_pairs_between_batches():
+    days = pd.Series([f"19{i // 336:02d}-{i // 28 % 12 + 1:02d}-{i % 28 + 1:02d}" for i in range(4000)])
+    tracemalloc.start()
+    try:
+        similarity._pairwise(days, days[::-1], damerau_levenshtein, "Int32")
+        assert tracemalloc.get_traced_memory()[0] < 500_000
+    finally:
+        tracemalloc.stop()
