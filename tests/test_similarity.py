@@ -5,13 +5,15 @@ from __future__ import annotations
 import tracemalloc
 
 import pandas as pd
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from twinseek.functions import similarity
 from twinseek.functions.phonetic import codes, double_metaphone
-from twinseek.functions.similarity import damerau_levenshtein, jaro, jaro_winkler, jaro_winkler_col, damerau_col
+from twinseek.functions.similarity import damerau_levenshtein, jaro, jaro_winkler, jaro_winkler_col, jaro_winkler_many, damerau_col
+from twinseek.operators import words as wd
 
 words = st.text(alphabet="abcdeéxyz ", max_size=9)
 
@@ -70,3 +72,16 @@ def test_edit_distances_keep_no_pairs_between_batches():
         assert tracemalloc.get_traced_memory()[0] < 500_000
     finally:
         tracemalloc.stop()
+
+
+def test_words_that_repeat_across_pairs_are_compared_once(monkeypatch):
+    sizes = []
+    monkeypatch.setattr(wd, "jaro_winkler_many", lambda a, b: sizes.append(len(a)) or jaro_winkler_many(a, b))
+    kind = pa.list_(pa.struct([("word", pa.string()), ("rarity", pa.float64())]))
+    left, right = ([(w, 1.0 + i) for i, w in enumerate(text.split())] for text in ("grey heron", "gray heron lake"))
+    found = wd.similarities(pa.array([left, None, []] + [left] * 50, kind), pa.array([right] * 53, kind)).to_pylist()
+    toward = (jaro_winkler("grey", "gray") + 2) / 3
+    back = (jaro_winkler("gray", "grey") + 2 + 3 * max(jaro_winkler("lake", "grey"), jaro_winkler("lake", "heron"))) / 6
+    assert found == [round((toward + back) / 2, 6), None, None] + [found[0]] * 50
+    # "grey" meets three words, "gray" and "lake" two each.
+    assert sum(sizes) == 7
