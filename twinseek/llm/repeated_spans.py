@@ -34,6 +34,7 @@ SHORT = -1 << 24
 PART = 1 << 17
 
 _BASE = 0xD6E8FEB86659FD93
+PACKED = "struct<n_bytes:bigint,packed:binary>"
 RANGES = "array<struct<filed:bigint,whole:bigint,at_n:bigint>>"
 _BYTE = np.random.default_rng(11).integers(0, 1 << 64, 256, dtype=np.uint64)
 
@@ -82,16 +83,32 @@ def ranges(data: np.ndarray, wanted: np.ndarray, gram: int) -> np.ndarray:
         edge[1:-1] = (low[1:] != low[:-1]) | (asked[1:] != asked[:-1])
         first, last = np.flatnonzero(edge[:-1] & asked), np.flatnonzero(edge[1:] & asked) + 1
         whole = mix((sums[last + LENGTH - 1] - sums[first]) * _DOWN[first] + (last - first).astype(np.uint64))
-        found.append(np.stack([low[first].view(np.int64), whole.view(np.int64), first + at, last - first], 1))
+        # Ranges are told apart by their whole text as well, so a short hash files them; strings have only this one.
+        filed = low[first].view(np.int64) & (SHORT if gram < LENGTH else -1)
+        found.append(np.stack([filed, whole.view(np.int64), first + at, last - first], 1))
     return np.concatenate(found)
 
 
+def pack(texts: pa.Array) -> pa.Array:
+    """Each text compressed, with its number of bytes; null counts as empty.
+
+    All steps read the texts from one shuffle, which they fill to a large part.
+    """
+    codec = pa.Codec("zstd", compression_level=1)
+    raw = [text.as_buffer() or b"" for text in texts.cast(pa.large_binary())]
+    return pa.StructArray.from_arrays([pa.array([len(text) for text in raw], pa.int64()),
+                                       pa.array([codec.compress(text, asbytes=True) for text in raw], pa.binary())], ["n_bytes", "packed"])
+
+
 def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts, and where each begins and the last ends; null counts as empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+    """The bytes of all packed texts, and where each begins and the last ends."""
+    codec, sizes = pa.Codec("zstd"), texts.field("n_bytes").to_numpy()
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    data = np.empty(offsets[-1], np.uint8)
+    for packed, size, at in zip(texts.field("packed"), sizes.tolist(), offsets[:-1].tolist(), strict=True):
+        if size:
+            data[at:at + size] = np.frombuffer(codec.decompress(packed.as_buffer(), size), np.uint8)
+    return data, offsets
 
 
 def _owners(lists: pa.Array) -> np.ndarray:
@@ -129,7 +146,7 @@ def _files(texts: pa.Array) -> pa.Array:
     """Short hashes that each text's strings are filed under."""
     data, offsets = _bytes(texts)
     rows = _all_ranges(data, offsets)
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows[:, 2], offsets), pa.int32()), pa.array(rows[:, 0] & SHORT))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows[:, 2], offsets), pa.int32()), pa.array(rows[:, 0]))
 
 
 def _shared_ranges(texts: pa.Array, files: pa.Array) -> pa.Array:
@@ -138,7 +155,7 @@ def _shared_ranges(texts: pa.Array, files: pa.Array) -> pa.Array:
     rows = _all_ranges(data, offsets)
     # The bits that short hashes leave free tell the texts of a batch apart.
     owner = np.searchsorted(offsets, rows[:, 2], "right") - 1
-    return _range_lists(offsets, rows[np.isin(rows[:, 0] & SHORT | owner, files.flatten().to_numpy() | _owners(files))])
+    return _range_lists(offsets, rows[np.isin(rows[:, 0] | owner, files.flatten().to_numpy() | _owners(files))])
 
 
 def _finer_ranges(gram: int):
@@ -180,7 +197,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     several = known.groupBy("id").agg((F.min("key") < F.max("key")).alias("several")).where("several")
     key = F.when(F.col("several"), F.col("key")).otherwise(0).alias("key")
     # All steps join the texts by id and read the same columns, so Spark shuffles them once.
-    texts = known.join(several, "id", "left").select("id", "text", key)
+    packed = F.arrow_udf(pack, PACKED)("text").alias("text")
+    texts = known.select("id", packed, "key").join(several, "id", "left").select("id", "text", key)
     span = F.struct("at_n", "key").alias("span")
 
     # A copy of an earlier text goes whole, and finds nothing that the earlier one does not.
@@ -210,9 +228,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     cut = F.arrow_udf(_cut, "struct<kept:binary,removed:array<struct<start:bigint,end:bigint>>>")
     removed = reduce(DataFrame.union, spans).groupBy("id").agg(F.collect_list("span").alias("spans"))
     none = F.array().cast("array<struct<at_n:bigint,key:int>>")
-    return texts.join(removed, "id", "left").union(docs.where("id IS NULL").withColumn("spans", none)) \
+    return texts.join(removed, "id", "left").union(docs.where("id IS NULL").select("id", packed, "key", none.alias("spans"))) \
         .withColumn("cut", cut("text", "key", F.coalesce("spans", none))) \
-        .select(F.col("id").alias(id_col), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "cut.*")
+        .select(F.col("id").alias(id_col), "text.n_bytes", "cut.*")
 
 
 def without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
